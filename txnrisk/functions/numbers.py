@@ -10,14 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal or scientific number, with an optional sign.
-DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# Written without backslashes so it can sit inside SQL string literals unchanged.
+DECIMAL_PATTERN = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 # Non-finite spellings a landed CSV field may hold, exactly as written.
 CSV_SPECIALS = {"NaN": "NaN", "Inf": "Infinity", "-Inf": "-Infinity",
                 "Infinity": "Infinity", "-Infinity": "-Infinity"}
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 # Number text inside a scoring request: sign and case free, spaces ignored.
-REQUEST_NUMBER_PATTERN = (r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                          r"|nan|inf|infinity)\s*$")
+REQUEST_NUMBER_PATTERN = (r"(?i)^ *[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+                          r"|nan|inf|infinity) *$")
 
 
 def unquote_field(field: Column) -> Column:

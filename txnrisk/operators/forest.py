@@ -207,11 +207,13 @@ def score_as_of(df: DataFrame, models: dict[int, RegistryModel], version_col: st
     cols = df.columns
     parts = []
     for v, model in models.items():
-        part = score(df.filter(F.col(version_col) == F.lit(v)), model)
-        parts.append(part.select(*cols, "status", "prediction", "predicted_class",
-                                 "fraud_probability"))
+        part = score(df.filter(F.col(version_col) == F.lit(v)), model, tag="asof")
+        parts.append(part.select(*cols, F.col("status_asof").alias("score_status"),
+                                 F.col("prediction_asof").alias("prediction"),
+                                 F.col("predicted_class_asof").alias("predicted_class"),
+                                 F.col("fraud_probability_asof").alias("fraud_probability")))
     rest = df.filter(F.col(version_col).isNull() | ~F.col(version_col).isin(list(models)))
-    parts.append(rest.select(*cols, F.lit(None).cast("string").alias("status"),
+    parts.append(rest.select(*cols, F.lit(None).cast("string").alias("score_status"),
                              F.lit(None).cast("double").alias("prediction"),
                              F.lit(None).cast("int").alias("predicted_class"),
                              F.lit(None).cast("double").alias("fraud_probability")))

@@ -21,13 +21,15 @@ from txnrisk.sources.versioned import committed_versions, next_version_path
 
 
 def pick_per_key(rows: DataFrame, key: str, preference: list[Column],
-                 count_col: str | None = None, count_from: str | None = None) -> DataFrame:
-    """One row per ``key``: the row greatest by ``preference`` then by all its
-    columns. ``count_col`` counts the key's rows, or sums ``count_from``."""
+                 count_col: str | None = None, count_from: str | None = None,
+                 largest: bool = True) -> DataFrame:
+    """One row per ``key``: the row greatest (or with ``largest=False`` least) by
+    ``preference`` then by all its columns. ``count_col`` counts the key's
+    rows, or sums ``count_from``."""
     value_cols = [c for c in rows.columns if c != key]
     packed = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)],
                       *[F.col(c) for c in value_cols])
-    aggs = [F.max(packed).alias("_best")]
+    aggs = [(F.max if largest else F.min)(packed).alias("_best")]
     if count_col:
         aggs.append((F.sum(count_from) if count_from else F.count(F.lit(1))).alias(count_col))
     picked = rows.groupBy(key).agg(*aggs)
@@ -36,7 +38,8 @@ def pick_per_key(rows: DataFrame, key: str, preference: list[Column],
 
 
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, key: str,
-                   preference: list[Column], keep_greatest: list[str] = ()) -> str:
+                   preference: list[Column], keep_greatest: list[str] = (),
+                   largest: bool = True) -> str:
     """Merge ``updates`` (one row per key) into the table at ``root``.
 
     Keys present on both sides keep the row preferred by ``preference``;
@@ -53,7 +56,8 @@ def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, key: str,
     others = [c for c in updates.columns if c != key and c not in keep_greatest]
     packed = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)],
                       *[F.col(c) for c in others])
-    merged = combined.groupBy(key).agg(F.max(packed).alias("_best"),
+    pick = F.max if largest else F.min
+    merged = combined.groupBy(key).agg(pick(packed).alias("_best"),
                                        *[F.max(c).alias(c) for c in keep_greatest])
     out = merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in others],
                         *keep_greatest).select(*updates.columns)

@@ -405,16 +405,17 @@ _Z_LIST = "[" + ", ".join(
 _USABLE_S = " AND ".join(f"s.{f} IS NOT NULL AND NOT isnan(s.{f}::VARCHAR::DOUBLE)" for f in FEATURES)
 
 
-def forest_walk_sql(source: str, versions: str) -> str:
+def forest_walk_sql(source: str, versions: str, prelude: str = "") -> str:
     """DuckDB CTEs scoring every row of ``source`` with every version in
     ``versions`` (a query of ``version``) by walking each tree from its root.
     Defines ``src`` (rows numbered ``rid``), ``leaf`` and ``res`` (rid,
-    model_version, prediction, predicted_class, fraud_probability)."""
-    return f"""WITH RECURSIVE
+    model_version, prediction, predicted_class, fraud_probability). ``prelude``
+    holds CTEs that ``source`` and ``versions`` may use."""
+    return f"""WITH RECURSIVE {prelude + "," if prelude else ""}
 m AS (SELECT version, feature_mean, feature_std, labels FROM model_versions),
 src AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({source})),
-zr AS (SELECT s.rid, v.version AS model_version, {_Z_LIST} AS z
-       FROM src s CROSS JOIN ({versions}) v JOIN m ON m.version = v.version WHERE {_USABLE_S}),
+zr AS (SELECT s.rid, vv.version AS model_version, {_Z_LIST} AS z
+       FROM src s JOIN ({versions}) vv ON TRUE JOIN m ON m.version = vv.version WHERE {_USABLE_S}),
 walk AS (
   SELECT zr.rid, zr.model_version, t.tree_id, 0 AS node_id, 0 AS depth, zr.z
   FROM zr JOIN (SELECT DISTINCT version, tree_id FROM forest_nodes) t ON t.version = zr.model_version
