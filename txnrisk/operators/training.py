@@ -143,11 +143,12 @@ def registry_nodes(spark: SparkSession, model_path: str, forest_stage_dir: str,
 
 def publish(spark: SparkSession, model: PipelineModel, store_root: str, trigger: str,
             row_count: int, started_at, registry: DataFrame | None = None,
-            cfg: TrainingConfig = TrainingConfig()) -> Published:
+            cfg: TrainingConfig = TrainingConfig(), run_id: str | None = None,
+            valid_rows: int | None = None) -> Published:
     """Save ``model`` as the next version under ``store_root`` and commit it last."""
     version = next_version(spark, store_root, registry)
     path = f"{store_root.rstrip('/')}/v={version}"
-    run_id = f"run_{uuid.uuid4().hex}"
+    run_id = run_id or f"run_{uuid.uuid4().hex}"
     model.write().save(f"{path}/model")
     scaler, indexer, forest = stages(model)
     forest_dir = f"{model.stages.index(forest)}_{forest.uid}"
@@ -156,10 +157,10 @@ def publish(spark: SparkSession, model: PipelineModel, store_root: str, trigger:
     entry = spark.createDataFrame(
         [(version, run_id, trigger, "committed", started_at, row_count, list(cfg.features),
           [float(x) for x in scaler.mean], [float(x) for x in scaler.std], list(indexer.labels),
-          forest.getNumTrees)],
+          forest.getNumTrees, valid_rows)],
         "version long, run_id string, trigger string, status string, started_at timestamp, "
         "row_count long, feature_names array<string>, feature_mean array<double>, "
-        "feature_std array<double>, labels array<string>, num_trees int")
+        "feature_std array<double>, labels array<string>, num_trees int, valid_rows long")
     entry = entry.withColumn("committed_at", F.current_timestamp())
     entry.write.parquet(f"{path}/model_versions")
     versioned.commit(spark, path, note=run_id)

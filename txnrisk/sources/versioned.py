@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """``(n, path, committed)`` for every ``v=<n>`` folder, ascending by n."""
     fs, hroot, _ = _fs_and_path(spark, root)
