@@ -10,7 +10,7 @@ from txnrisk.operators import requests as rq
 from txnrisk.plans import requests
 
 CASES = [
-    (requests.validate_request_bodies, requests.VALIDATE_REQUEST_BODIES_SQL, "detail"),
+    (requests.validate_request_bodies, requests.VALIDATE_REQUEST_BODIES_SQL, None),
     (requests.request_features_to_columns, requests.REQUEST_FEATURES_TO_COLUMNS_SQL, None),
     (requests.request_status_by_hour, requests.REQUEST_STATUS_BY_HOUR_SQL, None),
     (requests.score_request_bodies, requests.SCORE_REQUEST_BODIES_SQL, None),
