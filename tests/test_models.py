@@ -17,6 +17,7 @@ CASES = [
     (models.scaler_apply, models.SCALER_APPLY_SQL),
     (models.feature_drift_vs_model, models.FEATURE_DRIFT_VS_MODEL_SQL),
     (models.score_transactions, models.SCORE_TRANSACTIONS_SQL),
+    (models.score_landed_lines, models.SCORE_LANDED_LINES_SQL),
     (models.threshold_sweep, models.THRESHOLD_SWEEP_SQL),
     (models.calibration_by_decile, models.CALIBRATION_BY_DECILE_SQL),
     (models.confusion_by_version, models.CONFUSION_BY_VERSION_SQL),

@@ -180,6 +180,17 @@ def score_transactions(spark: SparkSession, base: str) -> DataFrame:
         "fraud_probability")
 
 
+def score_landed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Score every well-formed row of the landed raw objects, keyed by object and
+    line; rows with a null or NaN feature are 'invalid' with null scores."""
+    from txnrisk.operators import raw_lines as rl
+    model = latest_model(spark, base)
+    rows = rl.parse_lines(rl.raw_only(tables.txn_lines(spark, base)))
+    return _score_latest(rows, model).select(
+        "object_key", "line_no", LABEL, "status", "model_version", "prediction",
+        "predicted_class", "fraud_probability")
+
+
 def _latest_row_per_txn(spark: SparkSession, base: str, model: fo.RegistryModel) -> DataFrame:
     """Each txn_id's latest ingestion, the most risky one among ties, scored."""
     txns = tables.card_txns(spark, base).select("txn_id", "ingested_at", LABEL,
@@ -512,3 +523,13 @@ SELECT p.tree_id, p.node_id AS leaf_id, CAST(p.depth AS INTEGER) AS depth, p.con
   CASE WHEN m.labels[1] = '1' THEN f.impurity_stats[1] ELSE f.impurity_stats[2] END
     / list_sum(f.impurity_stats) AS fraud_share
 FROM p JOIN f ON f.tree_id = p.tree_id AND f.node_id = p.node_id, m WHERE f.left_child < 0"""
+
+def _landed_score_sql() -> str:
+    from txnrisk.plans.landing import CLASSIFIED_LINES_CTE
+    return forest_walk_sql("SELECT * FROM parsed", _LATEST_ONLY, prelude=CLASSIFIED_LINES_CTE) + """
+SELECT s.object_key, s.line_no, s.Class, CASE WHEN r.rid IS NULL THEN 'invalid' ELSE 'scored' END AS status,
+  r.model_version, r.prediction, r.predicted_class, r.fraud_probability
+FROM src s LEFT JOIN res r USING (rid)"""
+
+
+SCORE_LANDED_LINES_SQL = _landed_score_sql()
