@@ -14,51 +14,69 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import EXPECTED_HEADER, FEATURES, LABEL, RAW_PREFIX
 from txnrisk.functions.features import features_usable, label_valid
-from txnrisk.functions.numbers import (CSV_SPECIALS, DECIMAL_PATTERN,
-                                       INTEGER_PATTERN, unquote_field)
 
 N_FIELDS = len(EXPECTED_HEADER)
 
 
-def _field_ok_sql() -> str:
-    specials = ", ".join(f"'{s}'" for s in CSV_SPECIALS)
-    return f"(x = '' OR x RLIKE '^{DECIMAL_PATTERN}$' OR x IN ({specials}))"
+# One CSV field after spaces and one pair of double quotes around it are removed.
+_NUMBER = (r"(?:[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+           r"|NaN|Inf|-Inf|Infinity|-Infinity)?")
+_INTEGER = r"(?:[+-]?[0-9]+)?"
+
+
+def _quoted(value: str) -> str:
+    # Atomic: a field never gives back characters, so a failing line fails fast.
+    return f'(?> *+(?:" *+{value} *+"|{value}) *+)'
+
+
+# The first 30 fields are numbers (or empty); the whole line is 30 numbers and a label.
+NUMBERS_PREFIX = f"^(?:{_quoted(_NUMBER)},){{{N_FIELDS - 1}}}"
+WHOLE_LINE = f"{NUMBERS_PREFIX}{_quoted(_INTEGER)}$"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text``, ``kind`` ('header', 'blank', 'kept', 'rejected'), ``field_count``,
-    ``reason`` and the parsed ``fields`` to every line."""
+    """Add ``text``, ``kind`` ('header', 'blank', 'kept', 'rejected'), ``field_count``
+    and ``reason`` to every line.
+
+    A line is judged with two anchored regular expressions over the whole
+    text (fields cannot hold commas, so the pattern also fixes the field
+    count), which keeps the check to one pass over the line however often
+    the optimizer repeats it when it moves filters below projections.
+    """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = F.transform(F.split(text, ",", -1), unquote_field)
-    df = lines.withColumn("text", text).withColumn("fields", fields)
-    n = F.size("fields")
-    numbers_ok = F.expr(f"forall(slice(fields, 1, {N_FIELDS - 1}), x -> {_field_ok_sql()})")
-    label_text = F.get(F.col("fields"), N_FIELDS - 1)
-    label_ok = (label_text == "") | (label_text.rlike(f"^{INTEGER_PATTERN}$")
-                                     & label_text.try_cast("int").isNotNull())
-    reason = (F.when(n != N_FIELDS, F.lit("field_count"))
-              .when(~numbers_ok, F.lit("bad_number"))
-              .when(~label_ok, F.lit("bad_label")))
+    staged = lines.withColumn("text", text)
+    field_count = (F.length("text") - F.length(F.replace(F.col("text"), F.lit(","), F.lit(""))) + 1)
+    label = _bare(F.substring_index("text", ",", -1))
+    label_fits = F.when(F.col("text").rlike(WHOLE_LINE),
+                        (label == "") | label.try_cast("int").isNotNull())
+    reason = (F.when(field_count != N_FIELDS, F.lit("field_count"))
+              .when(~F.col("text").rlike(NUMBERS_PREFIX), F.lit("bad_number"))
+              .when(~F.coalesce(label_fits, F.lit(False)), F.lit("bad_label")))
     kind = (F.when(F.col("line_no") == 1, F.lit("header"))
             .when(F.col("text") == "", F.lit("blank"))
             .when(reason.isNull(), F.lit("kept"))
             .otherwise(F.lit("rejected")))
-    return (df.withColumn("field_count", n.cast("int"))
-              .withColumn("reason", reason)
-              .withColumn("kind", kind))
+    return (staged.withColumn("field_count", field_count.cast("int"))
+            .withColumn("reason", reason).withColumn("kind", kind))
+
+
+def _bare(field: F.Column) -> F.Column:
+    """A validated field without its spaces and quotes, which can only surround it."""
+    return F.translate(field, '" ', "")
 
 
 def typed_values() -> list[tuple[str, F.Column]]:
     """Name and unaliased value of the 31 typed columns of a kept line."""
-    values = [(name, F.get(F.col("fields"), i).try_cast("double"))
+    parts = F.split(F.col("text"), ",", -1)
+    values = [(name, _bare(F.get(parts, i)).try_cast("double"))
               for i, name in enumerate(FEATURES)]
-    label_text = F.get(F.col("fields"), N_FIELDS - 1)
+    label_text = _bare(F.get(parts, N_FIELDS - 1))
     values.append((LABEL, F.when(label_text != "", label_text.try_cast("int"))))
     return values
 
 
 def typed_columns() -> list[F.Column]:
-    """The 31 typed columns of a kept line, read from its ``fields``."""
+    """The 31 typed columns of a kept line, read from its text."""
     return [value.alias(name) for name, value in typed_values()]
 
 

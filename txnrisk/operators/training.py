@@ -63,8 +63,22 @@ def fittable(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> DataFr
     return train.filter(ok)
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    Forest fitting makes one pass over its input per group of tree nodes and
+    works partition by partition, so an input with fewer partitions than
+    cores leaves cores idle for the whole fit. Inputs that already have
+    enough partitions, as large tables do, are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fit(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
-    return build_pipeline(cfg).fit(fittable(train, cfg))
+    return build_pipeline(cfg).fit(balanced(fittable(train, cfg)))
 
 
 def stages(model: PipelineModel):
