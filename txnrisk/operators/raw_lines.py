@@ -29,9 +29,17 @@ def _quoted(value: str) -> str:
     return f'(?> *+(?:" *+{value} *+"|{value}) *+)'
 
 
+# A value training can use: a number or an infinity, never empty or NaN.
+_USABLE = (r"(?:[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+           r"|Inf|-Inf|Infinity|-Infinity)")
+# A label that reads as 0 or 1.
+_BINARY = r"(?:[+-]?0+|[+]?0*1)"
+
 # The first 30 fields are numbers (or empty); the whole line is 30 numbers and a label.
 NUMBERS_PREFIX = f"^(?:{_quoted(_NUMBER)},){{{N_FIELDS - 1}}}"
 WHOLE_LINE = f"{NUMBERS_PREFIX}{_quoted(_INTEGER)}$"
+# A line training can use: 30 usable values and a label of 0 or 1.
+VALID_LINE = f"^(?:{_quoted(_USABLE)},){{{N_FIELDS - 1}}}{_quoted(_BINARY)}$"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r$", "")
     staged = lines.withColumn("text", text)
     field_count = (F.length("text") - F.length(F.replace(F.col("text"), F.lit(","), F.lit(""))) + 1)
-    label = _bare(F.substring_index("text", ",", -1))
+    label = F.when(F.col("text") != "", _bare(F.substring_index("text", ",", -1)))
     label_fits = F.when(F.col("text").rlike(WHOLE_LINE),
                         (label == "") | label.try_cast("int").isNotNull())
     reason = (F.when(field_count != N_FIELDS, F.lit("field_count"))
@@ -57,7 +65,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .when(reason.isNull(), F.lit("kept"))
             .otherwise(F.lit("rejected")))
     return (staged.withColumn("field_count", field_count.cast("int"))
-            .withColumn("reason", reason).withColumn("kind", kind))
+            .withColumn("reason", reason).withColumn("kind", kind)
+            .withColumn("valid", (F.col("kind") == "kept") & F.col("text").rlike(VALID_LINE))
+            .withColumn("label", F.when(F.col("kind") == "kept", label.try_cast("int"))))
 
 
 def _bare(field: F.Column) -> F.Column:
@@ -109,27 +119,17 @@ def per_object_counts(lines: DataFrame) -> DataFrame:
 
     Counting is a single hash aggregate keyed by object; its partial step
     runs before the shuffle, so an object holding many lines costs one
-    partial row per task.
+    partial row per task. Validity and label come from the line text, so no
+    typed value is computed.
     """
-    classified = classify_lines(lines)
-    kept = F.col("kind") == "kept"
-    values = typed_values()
-    usable = [v.isNotNull() & ~F.isnan(v) for _, v in values[:-1]]
-    all_usable = usable[0]
-    for u in usable[1:]:
-        all_usable = all_usable & u
-    label = values[-1][1]
-    parsed = classified.select(
-        "object_key", "landed_at", "kind",
-        F.when(kept, label).alias("label"),
-        F.when(kept, all_usable & label.isin(0, 1)).alias("valid"))
-    valid = F.coalesce(F.col("valid"), F.lit(False))
-    return (parsed.groupBy("object_key")
+    c = classify_lines(lines)
+    kind, valid = F.col("kind"), F.col("valid")
+    return (c.groupBy("object_key")
             .agg(F.min("landed_at").alias("landed_at"),
                  F.count(F.lit(1)).alias("lines"),
-                 F.count(F.when(F.col("kind") == "blank", 1)).alias("blank_lines"),
-                 F.count(F.when(kept, 1)).alias("kept_rows"),
-                 F.count(F.when(F.col("kind") == "rejected", 1)).alias("rejected_lines"),
+                 F.count(F.when(kind == "blank", 1)).alias("blank_lines"),
+                 F.count(F.when(kind == "kept", 1)).alias("kept_rows"),
+                 F.count(F.when(kind == "rejected", 1)).alias("rejected_lines"),
                  F.count(F.when(valid, 1)).alias("valid_rows"),
                  F.count(F.when(valid & (F.col("label") == 0), 1)).alias("n_genuine"),
                  F.count(F.when(valid & (F.col("label") == 1), 1)).alias("n_fraud")))

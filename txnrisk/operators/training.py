@@ -63,18 +63,22 @@ def fittable(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> DataFr
     return train.filter(ok)
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as the cluster has cores.
+def balanced(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Spread a large fit input over the cluster's cores.
 
     Forest fitting makes one pass over its input per group of tree nodes and
-    works partition by partition, so an input with fewer partitions than
-    cores leaves cores idle for the whole fit. Inputs that already have
-    enough partitions, as large tables do, are left alone (no shuffle).
+    works partition by partition, so a large input held in fewer partitions
+    than cores leaves cores idle for the whole fit. Each pass also merges
+    per-partition histograms, so a small input is best left in few
+    partitions. Inputs that already have enough partitions, as large tables
+    do, are left alone (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    have = df.rdd.getNumPartitions()
+    if have >= cores:
+        return df
+    want = min(cores, -(-df.count() // rows_per_partition))
+    return df.repartition(want) if want > have else df
 
 
 def fit(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
