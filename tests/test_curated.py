@@ -67,7 +67,8 @@ def _rank_ok(values: np.ndarray, v: float, q: float) -> bool:
     n = len(values)
     lo = np.searchsorted(values, v, side="left") + 1
     hi = np.searchsorted(values, v, side="right")
-    tol = 0.001 * n
+    # Ranks are whole numbers, so with a small n allow the nearest rank.
+    tol = max(0.001 * n, 1.0)
     return v in values and (lo - tol <= q * n <= hi + tol)
 
 
@@ -92,13 +93,13 @@ def test_amount_quantiles_by_class(spark, sf_dir, duck):
 
 
 def test_approx_distinct_within_five_percent(spark, sf_dir, duck):
-    txns = duck.execute("SELECT * FROM card_txns").df()
     got = curated.approx_distinct_feature_values(spark, sf_dir).toPandas()
     for r in got.itertuples():
-        col = txns[r.feature]
-        non_null = col.dropna() if col.dtype != object else col[col.notna()]
-        exact = pd.Series(non_null.to_numpy(dtype=float)).nunique(dropna=False)
-        assert r.non_null == len(non_null)
+        # NaN is a value, not a null: count it, and count all NaN as one value.
+        non_null, exact = duck.execute(
+            f"SELECT count({r.feature}), count(DISTINCT CAST({r.feature} AS VARCHAR)) "
+            f"FROM card_txns").fetchone()
+        assert r.non_null == non_null
         assert abs(r.distinct - exact) <= 0.05 * exact + 1
 
 
