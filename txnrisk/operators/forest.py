@@ -130,6 +130,17 @@ def export_forest(spark: SparkSession, nodes: DataFrame, version: int, n_feature
     return len(tree_ids)
 
 
+# Forests loaded in this process, by path. A committed export never changes, so
+# a loaded model can be reused by every later query of the session.
+_LOADED: dict[str, RandomForestClassificationModel] = {}
+
+
+def _load_forest(path: str) -> RandomForestClassificationModel:
+    if path not in _LOADED:
+        _LOADED[path] = RandomForestClassificationModel.load(path)
+    return _LOADED[path]
+
+
 def load_models(spark: SparkSession, registry: DataFrame, nodes: DataFrame,
                 versions: list[int], cache_root: str) -> dict[int, RegistryModel]:
     """Load ``versions`` as MLlib forests, exporting any not yet exported under
@@ -143,7 +154,7 @@ def load_models(spark: SparkSession, registry: DataFrame, nodes: DataFrame,
         path = f"{cache_root.rstrip('/')}/{m['run_id']}-v{v}"
         if not versioned.is_committed(spark, path):
             export_forest(spark, nodes, v, len(m["feature_names"]), len(m["labels"]), path)
-        forest = RandomForestClassificationModel.load(path)
+        forest = _load_forest(path)
         out[v] = RegistryModel(v, list(m["feature_names"]), list(m["feature_mean"]),
                                list(m["feature_std"]), list(m["labels"]),
                                forest.getNumTrees, forest, path)
@@ -200,6 +211,13 @@ def score(df: DataFrame, model: RegistryModel, tag: str = "", leaves: bool = Fal
         F.when(usable, fraud).alias(f"fraud_probability{sfx}"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give row-heavy scoring (several forests per row) at least one partition
+    per core; inputs that already have that many partitions are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def score_as_of(df: DataFrame, models: dict[int, RegistryModel], version_col: str) -> DataFrame:
     """Score each row with the model named by its ``version_col``; rows whose
     version is null or unknown keep null scores. Each version's rows are one

@@ -258,7 +258,7 @@ def confusion_by_version(spark: SparkSession, base: str) -> DataFrame:
     versions = fo.committed_version_list(registry)
     models = load_versions(spark, base, versions)
     feats = models[versions[0]].feature_names
-    scored = tables.card_txns(spark, base).filter(training_row()).select(LABEL, *feats)
+    scored = fo.spread(tables.card_txns(spark, base).filter(training_row()).select(LABEL, *feats))
     for v in versions:
         scored = fo.score(scored, models[v], tag=f"v{v}")
     pos = F.col(LABEL) == 1
