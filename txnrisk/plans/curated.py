@@ -157,9 +157,11 @@ def split_candidates(spark: SparkSession, base: str, bins: int = 32) -> DataFram
     stays bounded; the others get approximate quantiles at k / bins.
     """
     train = _train_part(spark, base)
+    # A coarse screen: features estimated near or below the bin count are then
+    # counted exactly, so a 5% sketch is enough here.
     est = {r["feature"]: r["distinct"] for r in
            pf.approx_distinct(train.select(*[finite_or_null(F.col(f)).alias(f)
-                                             for f in FEATURES])).collect()}
+                                             for f in FEATURES]), rsd=0.05).collect()}
     small = [f for f in FEATURES if est[f] < 2 * bins]
     parts = []
     coarse: set[str] = set()
@@ -184,7 +186,9 @@ def split_candidates(spark: SparkSession, base: str, bins: int = 32) -> DataFram
     fine = tuple(f for f in FEATURES if f not in coarse)
     if fine:
         qs = [k / bins for k in range(1, bins)]
-        q = pf.approx_quantiles(train, qs, features=fine)
+        # Cuts only need their share within 0.01 of k / bins: a rank error of
+        # n / 1000 is ample and keeps the sketches small.
+        q = pf.approx_quantiles(train, qs, features=fine, accuracy=1000)
         q = q.filter(F.col("value").isNotNull()).withColumn(
             "cut_index", F.round(F.col("q") * bins).cast("int"))
         first_k = (q.groupBy("feature", "value")
