@@ -8,6 +8,7 @@ the first sequence with room, which a tournament tree over the free room finds i
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -16,11 +17,13 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnrisk.llm.common import chunks, documents, encoded_words, staged
+from txnrisk.llm.common import byte_letters, chunks, documents, encoded_words, staged
 
 SEQUENCE = 2048
 END = 1
@@ -31,23 +34,62 @@ GROUP_PIECES = 8192
 REMEMBERED = 1_000_000
 
 
+#: Latin words have one lower-case and composed form in every library.
+_LATIN = regex.compile(r"[!-~\u00A1-\u024F]+")
+_SPECIAL = "<|"
+_PARTS = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
 class WordIds:
-    """Ids of single words. The vocabulary drops white space, so a text's ids are those of its words."""
+    """Ids of single words under a word BPE vocabulary stored as a tokenizer's JSON file.
+
+    The vocabulary drops white space, so a text's ids are those of its words. Latin words are merged
+    many at a time by tiktoken, for which a word's end is a space; all others go to the tokenizer itself.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, words: list[str]) -> list[list[int]]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = coded.ids
-        return [self.known[w] for w in words]
+        with open(path, encoding="utf-8") as f:
+            stored = json.load(f)
+        letters, end = byte_letters(), stored["model"]["end_of_word_suffix"]
+        special = {t["content"] for t in stored["added_tokens"]}
+        ranks = {bytes(letters[c] for c in t.removesuffix(end)) + b" " * t.endswith(end): i
+                 for t, i in stored["model"]["vocab"].items() if t not in special}
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.line_feed = ranks[b"\n "]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.flat, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _latin(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = _PARTS.findall("\n".join(words).lower() + "\n")
+        ids = self.merger.encode_to_numpy(" ".join(parts) + " ")
+        between = ids == self.line_feed
+        return ids[~between], np.flatnonzero(between) - np.arange(len(words))
+
+    def _learn(self, words: list[str]) -> None:
+        latin = [w for w in words if _LATIN.fullmatch(w) and _SPECIAL not in w]
+        taken = set(latin)
+        other = [w for w in words if w not in taken]
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        flat, ends = self._latin(latin) if latin else (np.zeros(0, "<u4"), np.zeros(0, np.int64))
+        more = np.fromiter(chain.from_iterable(coded), "<u4")
+        every = np.concatenate([ends, len(flat) + np.cumsum([len(x) for x in coded], dtype=np.int64)])
+        self.known.update(zip(chain(latin, other), range(len(self.known), len(self.known) + len(words))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + every])
+        self.flat = np.concatenate([self.flat, flat, more]).astype("<u4")
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """The number of each word; its ids are ``flat[ends[number]:ends[number + 1]]``."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
 @functools.lru_cache(maxsize=2)
@@ -58,13 +100,12 @@ def _word_ids(path: str) -> WordIds:
 def text_ids(texts: pa.Array, tokenizer: str) -> Iterator[np.ndarray]:
     """Token ids of each text, without special tokens."""
     words, codes, ends = encoded_words(texts)
-    ids = _word_ids(tokenizer)(words.to_pylist())
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
-    starts = np.cumsum(sizes) - sizes
-    length = sizes[codes]
+    known = _word_ids(tokenizer)
+    number = known(words.to_pylist())[codes]
+    starts = known.ends[number]
+    length = known.ends[number + 1] - starts
     after = np.concatenate([[0], np.cumsum(length)])
-    every = flat[np.repeat(starts[codes] - after[:-1], length) + np.arange(after[-1])]
+    every = known.flat[np.repeat(starts - after[:-1], length) + np.arange(after[-1])]
     for first, end in zip(ends, ends[1:]):
         yield every[after[first]:after[end]]
 

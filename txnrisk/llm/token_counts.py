@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import chunks, documents
+from txnrisk.llm.common import byte_letters, chunks, documents
 
 #: How byte-level BPE splits text before merging.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -33,20 +33,13 @@ _STRETCH = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 REMEMBERED = 1_000_000
 
 
-def _byte_letters() -> dict[str, int]:
-    """Vocabulary files write printable Latin-1 bytes as themselves and the others from U+0100 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
 class PrefixCounter:
     """Token counts under a byte-level BPE vocabulary stored as a tokenizer's JSON file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = [t["content"] for t in stored.get("added_tokens", [])]
         def decode(s: str) -> bytes:
             return bytes(letters[c] for c in s)
