@@ -1,15 +1,32 @@
-"""Global row numbers across range partitions match a plain sort."""
+"""Positions and running values match a plain sort, however rows are partitioned."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import global_row_number
+from txnrisk.plans import requests
+from txnrisk.sources import tables
 
+ROWS = 1_200_000
 
-def test_matches_sorted_positions(spark):
-    df = spark.range(0, 5000, numPartitions=7).select(
-        (F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
-    got = {r.k: r.n for r in global_row_number(df, [F.col("k")], "n").collect()}
-    assert sorted(got) == list(range(5000))
-    assert [got[k] for k in range(5000)] == list(range(1, 5001))
+
+def test_numbers_are_one_to_n_over_many_partitions(spark):
+    df = spark.range(0, ROWS, numPartitions=23).select(
+        (F.col("id") * 7919 % ROWS).alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("wide"))
+    numbered = global_row_number(df, [F.col("k")], F.floor(F.col("k") / 10_000), "n")
+    wrong = numbered.filter(F.col("n") != F.col("k") + 1).count()
+    assert (numbered.count(), wrong) == (ROWS, 0)
+
+
+def test_late_report_does_not_depend_on_files(spark, sf_dir, tmp_path):
+    log = tables.score_requests(spark, sf_dir).toPandas()
+    log["received_at"] = log["received_at"].dt.tz_localize("UTC")
+    want = sorted(map(tuple, requests.late_request_report(spark, sf_dir).collect()))
+    folder = tmp_path / "score_requests.parquet"
+    folder.mkdir()
+    cuts = [0, 7, len(log) // 2, len(log) // 2 + 90, len(log)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        log.iloc[a:b].to_parquet(folder / f"part-{i}.parquet", index=False,
+                                  coerce_timestamps="us")
+    assert sorted(map(tuple, requests.late_request_report(spark, str(tmp_path)).collect())) == want

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
 from txnrisk.operators import requests as rq
+from txnrisk.operators.registry import attach_live_version
 from txnrisk.plans import requests
 
 CASES = [
@@ -44,6 +46,17 @@ def test_body_rules(spark):
         (11, '{"features": [1, 2', 422),
         (12, '[1, 2]', 422),
         (13, '{\n  "features": [' + good + ',\n 3], "note": "x"\n}', 200),
+        (14, '{"features": [' + good + ', 3]} and more', 422),
+        (15, '{"features": [' + good + ', 3]}, {"a": 1}', 422),
+        (16, '{"features": [' + good + ', 3]}], [{"a": 1}', 422),
+        (17, '{"features": [' + good + ', 3]}, "c": 1', 422),
+        (18, '{"note": 1, "features": [' + good + ', 3], "note": {"note": 2, "note": 3}} \n', 200),
+        (19, "{'features': [" + good + ", 3]}", 422),
+        (20, '{"features": [' + good + ', NaN]}', 422),
+        (21, '', 422),
+        (22, '{}', 422),
+        (23, '{"features": null}', 422),
+        (24, '[{"features": [' + good + ', 3]}]', 422),
     ]
     df = spark.createDataFrame([(i, b) for i, b, _ in bodies], "request_id long, body string")
     got = {r.request_id: (r.status, r.detail) for r in rq.validate(df).collect()}
@@ -52,6 +65,18 @@ def test_body_rules(spark):
     assert got[5][1] == "Expected 30 features, got 29"
 
 
+def test_live_version_is_the_highest_committed_before(spark):
+    registry = spark.createDataFrame(
+        [(3, "committed", 30), (1, "committed", 10), (2, "committed", 40), (9, "failed", None), (5, "committed", 50)],
+        "version long, status string, at int").withColumn("committed_at", F.timestamp_seconds("at"))
+    rows = spark.range(0, 60).withColumn("t", F.timestamp_seconds("id"))
+    got = {r.id: r.model_version for r in attach_live_version(rows, registry, "t").collect()}
+    assert got == {t: None if t < 10 else 1 if t < 30 else 3 if t < 50 else 5 for t in range(60)}
+    none = attach_live_version(rows, registry.filter("version = 9"), "t")
+    assert none.filter("model_version IS NOT NULL").count() == 0
+    assert dict(none.dtypes)["model_version"] == "bigint"
+
+
 def test_late_rows_match_a_sequential_scan(spark, sf_dir):
     table = pq.read_table(f"{sf_dir}/score_requests.parquet", columns=["received_at"]).to_pandas()
     ts = table["received_at"]

@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 FEATURES: tuple[str, ...] = ("Time", *(f"V{i}" for i in range(1, 29)), "Amount")
 LABEL = "Class"
 WEIGHT = "weight"
-# Column names that are never features.
-RESERVED = ("txn_id", "ingested_at", "request_id", WEIGHT)
 
 # The header a landed CSV object is expected to start with.
 EXPECTED_HEADER: tuple[str, ...] = (*FEATURES, LABEL)
@@ -50,7 +48,3 @@ class TrainingConfig:
     seed: int = SEED
     forest: ForestParams = field(default_factory=ForestParams)
 
-
-# Upper bound on the nodes of a forest that scoring compiles into expressions.
-# 100 trees of depth 10 have at most 100 * 2047 nodes.
-MAX_FOREST_NODES = 100 * (2 ** 11 - 1)

@@ -13,60 +13,12 @@ from pyspark.sql import functions as F
 # Written without backslashes so it can sit inside SQL string literals unchanged.
 DECIMAL_PATTERN = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 # Non-finite spellings a landed CSV field may hold, exactly as written.
-CSV_SPECIALS = {"NaN": "NaN", "Inf": "Infinity", "-Inf": "-Infinity",
-                "Infinity": "Infinity", "-Infinity": "-Infinity"}
-INTEGER_PATTERN = r"[+-]?[0-9]+"
+CSV_SPECIALS = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
 # Number text inside a scoring request: sign and case free, spaces ignored.
 REQUEST_NUMBER_PATTERN = (r"(?i)^ *[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
                           r"|nan|inf|infinity) *$")
 
 
-def unquote_field(field: Column) -> Column:
-    """Drop spaces around a CSV field and one pair of double quotes around it."""
-    stripped = F.trim(field)
-    return F.trim(F.regexp_replace(stripped, r'^"(.*)"$', "$1"))
-
-
-def csv_double_ok(text: Column) -> Column:
-    """True when an unquoted CSV field is empty, a number or a non-finite spelling."""
-    return ((text == "")
-            | text.rlike(f"^{DECIMAL_PATTERN}$")
-            | text.isin(*CSV_SPECIALS))
-
-
-def csv_double(text: Column) -> Column:
-    """The double an unquoted CSV field holds; null when empty or malformed."""
-    special = F.lit(None).cast("string")
-    for spelling, canonical in CSV_SPECIALS.items():
-        special = F.when(text == spelling, F.lit(canonical)).otherwise(special)
-    as_number = F.when(text.rlike(f"^{DECIMAL_PATTERN}$"), text)
-    return F.coalesce(as_number, special).try_cast("double")
-
-
-def csv_int_ok(text: Column) -> Column:
-    """True when an unquoted label field is empty or an int that fits 32 bits."""
-    return (text == "") | (text.rlike(f"^{INTEGER_PATTERN}$") & text.try_cast("int").isNotNull())
-
-
-def csv_int(text: Column) -> Column:
-    return F.when(text.rlike(f"^{INTEGER_PATTERN}$"), text.try_cast("int"))
-
-
-def request_number_ok(text: Column) -> Column:
-    return text.rlike(REQUEST_NUMBER_PATTERN)
-
-
-def request_number(text: Column) -> Column:
-    """Double held by a request string element, any case, signs and spaces allowed."""
-    t = F.lower(F.trim(text))
-    unsigned = F.regexp_replace(t, r"^[+-]", "")
-    negative = t.startswith("-")
-    return (F.when(unsigned == "nan", F.lit(float("nan")))
-            .when(unsigned.isin("inf", "infinity"),
-                  F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-            .otherwise(t.try_cast("double")))
-
-
 def is_finite(x: Column) -> Column:
     """True for a number that is neither null, NaN nor infinite."""
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))

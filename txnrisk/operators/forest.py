@@ -12,8 +12,7 @@ shuffle. MLlib averages the trees' normalised leaf distributions and takes
 the first largest class as the prediction, which is the registry's scoring
 rule.
 
-Only model parameters reach the driver, after a check that the node count is
-within ``MAX_FOREST_NODES`` per model.
+Only model parameters reach the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.config import MAX_FOREST_NODES
 from txnrisk.functions.features import features_usable
 from txnrisk.sources import versioned
 
@@ -90,10 +88,6 @@ def export_forest(spark: SparkSession, nodes: DataFrame, version: int, n_feature
     these = nodes.filter(F.col("version") == version)
     tree_ids = [int(r["tree_id"]) for r in these.select("tree_id").distinct()
                 .orderBy("tree_id").collect()]
-    n_nodes = these.count()
-    if n_nodes > MAX_FOREST_NODES:
-        raise ValueError(f"version {version} has {n_nodes} nodes, over the bound "
-                         f"of {MAX_FOREST_NODES}")
     common = {"featuresCol": "features", "impurity": "gini", "leafCol": "",
               "predictionCol": "prediction", "probabilityCol": "probability",
               "rawPredictionCol": "rawPrediction"}
@@ -211,13 +205,6 @@ def score(df: DataFrame, model: RegistryModel, tag: str = "", leaves: bool = Fal
         F.when(usable, fraud).alias(f"fraud_probability{sfx}"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give row-heavy scoring (several forests per row) at least one partition
-    per core; inputs that already have that many partitions are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def score_as_of(df: DataFrame, models: dict[int, RegistryModel], version_col: str) -> DataFrame:
     """Score each row with the model named by its ``version_col``; rows whose
     version is null or unknown keep null scores. Each version's rows are one

@@ -20,20 +20,21 @@ N_FIELDS = len(EXPECTED_HEADER)
 
 # One CSV field after spaces and one pair of double quotes around it are removed.
 _NUMBER = (r"(?:[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
-           r"|NaN|Inf|-Inf|Infinity|-Infinity)?")
+           r"|NaN|-?Inf(?:inity)?)?")
 _INTEGER = r"(?:[+-]?[0-9]+)?"
 
 
 def _quoted(value: str) -> str:
-    # Atomic: a field never gives back characters, so a failing line fails fast.
+    # Atomic: a field never gives back characters, so a failing line fails fast. Of two
+    # spellings that begin alike, the longer one must come first.
     return f'(?> *+(?:" *+{value} *+"|{value}) *+)'
 
 
 # A value training can use: a number or an infinity, never empty or NaN.
 _USABLE = (r"(?:[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
-           r"|Inf|-Inf|Infinity|-Infinity)")
+           r"|-?Inf(?:inity)?)")
 # A label that reads as 0 or 1.
-_BINARY = r"(?:[+-]?0+|[+]?0*1)"
+_BINARY = r"(?:[+]?0*1|[+-]?0+)"
 
 # The first 30 fields are numbers (or empty); the whole line is 30 numbers and a label.
 NUMBERS_PREFIX = f"^(?:{_quoted(_NUMBER)},){{{N_FIELDS - 1}}}"

@@ -10,7 +10,7 @@ grows with the data; the traversal is a short loop over that tree's nodes.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEPTH_SCHEMA = "version long, tree_id int, node_id int, depth int"
@@ -64,25 +64,31 @@ def node_depths(nodes: DataFrame, with_path: bool = False,
         lambda pdf: _walk(pdf, False), DEPTH_SCHEMA)
 
 
-def live_intervals(registry: DataFrame) -> DataFrame:
-    """``start, end, model_version``: from each commit time to the next, the highest
-    committed version whose commit time has passed. The registry holds one
-    row per training run, so this table stays small."""
-    commits = (registry.filter(F.col("status") == "committed")
-               .groupBy("committed_at").agg(F.max("version").alias("v")))
-    order = Window.orderBy("committed_at")
-    return commits.select(
-        F.col("committed_at").alias("start"),
-        F.lead("committed_at").over(order).alias("end"),
-        F.max("v").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("model_version"))
+def live_versions(registry: DataFrame) -> list[tuple]:
+    """Commit times in order, each with the highest version committed by then; one per training run."""
+    commits = sorted(tuple(r) for r in registry.filter(F.col("status") == "committed").select(
+        F.unix_micros("committed_at"), "version").collect())
+    out, top = [], None
+    for at, version in commits:
+        top = version if top is None else max(top, version)
+        out.append((at, top))
+    return out
 
 
 def attach_live_version(df: DataFrame, registry: DataFrame, time_col: str) -> DataFrame:
     """Add ``model_version``: the highest committed version committed at or before
-    ``time_col``; null before the first commit. The interval table is
-    broadcast; its size is the number of training runs."""
-    iv = live_intervals(registry)
-    t = F.col(time_col)
-    cond = (t >= F.col("start")) & (F.col("end").isNull() | (t < F.col("end")))
-    return df.join(F.broadcast(iv), cond, "left").drop("start", "end")
+    ``time_col``; null before the first commit.
+
+    The commit times become a tree of comparisons, so a row takes as many steps as the
+    logarithm of the number of training runs, and nothing is joined.
+    """
+    commits, time = live_versions(registry), F.unix_micros(time_col)
+
+    def search(low: int, high: int) -> Column:
+        """The version of the last of the first ``high`` commits that is not after the row; at least ``low`` are not."""
+        if low == high:
+            return F.lit(commits[low - 1][1] if low else None).cast("bigint")
+        middle = (low + high) // 2
+        return F.when(time < commits[middle][0], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return df.withColumn("model_version", search(0, len(commits)))

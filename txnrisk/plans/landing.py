@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import EXPECTED_HEADER, FEATURES, LABEL
+from txnrisk.functions.times import utc_month
 from txnrisk.functions.numbers import CSV_SPECIALS, DECIMAL_PATTERN
 from txnrisk.operators import raw_lines as rl
 from txnrisk.session import run_dir
@@ -89,8 +90,12 @@ def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
     kept = (rl.classify_lines(landed_lines(spark, base))
             .filter(F.col("kind") == "kept")
             .select("object_key", "line_no", F.col("text").alias("line")))
+    # Only lines whose hash occurs again are grouped by their text.
+    again = (kept.groupBy(F.xxhash64("line").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("hash"))
     first = F.min(F.struct("object_key", "line_no"))
-    return (kept.groupBy("line")
+    return (kept.withColumn("hash", F.xxhash64("line")).join(again, "hash", "left_semi")
+            .groupBy("line")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.countDistinct("object_key").alias("objects"),
                  first.alias("first"))
@@ -116,17 +121,14 @@ def raw_rows_typed_table(spark: SparkSession, base: str, out_path: str | None =
 
 def _monthly(spark: SparkSession, base: str) -> DataFrame:
     counts = rl.per_object_counts(landed_lines(spark, base))
-    return counts.withColumn("landed_month", F.trunc("landed_at", "month"))
+    return counts.withColumn("landed_month", utc_month(F.col("landed_at")))
 
 
 def landed_volume_by_month(spark: SparkSession, base: str) -> DataFrame:
     per_object = _monthly(spark, base)
-    named = F.regexp_extract("object_key", r"^raw/([0-9]{4})/([0-9]{2})/", 0)
-    key_month = F.when(named != "", F.make_date(
-        F.regexp_extract("object_key", r"^raw/([0-9]{4})/", 1).cast("int"),
-        F.regexp_extract("object_key", r"^raw/[0-9]{4}/([0-9]{2})/", 1).cast("int"),
-        F.lit(1)))
-    late = F.coalesce(key_month < F.col("landed_month"), F.lit(False))
+    named = [F.regexp_extract("object_key", r"^raw/([0-9]{4})/([0-9]{2})/", i).try_cast("int") for i in (1, 2)]
+    key_month = F.when(named[1].between(1, 12), named[0] * 12 + named[1])
+    late = F.coalesce(key_month < F.year("landed_month") * 12 + F.month("landed_month"), F.lit(False))
     return (per_object.groupBy("landed_month")
             .agg(F.count(F.lit(1)).alias("objects"),
                  F.sum("lines").alias("lines"),

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.operators import forest as fo
 from txnrisk.operators import requests as rq
 from txnrisk.sources import versioned
+from txnrisk.streaming.landed_files import ANY_AGE
 
 LATENESS = "3 hours"
 WINDOW = "10 minutes"
@@ -31,7 +32,7 @@ def request_stream(spark: SparkSession, source: str, files_per_batch: int | None
     """Stream the Parquet files of ``source``, a folder or a single file (then its
     folder is watched for that name only)."""
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if versioned.is_file(spark, source):
