@@ -105,15 +105,18 @@ def sketched(docs: DataFrame) -> DataFrame:
         run, f"id {kind}, same string, bands array<bigint>, runs array<int>")
 
 
-def similar_pairs(sketches: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """Pairs ``u, v`` of at least the given Jaccard similarity, enough of them to connect each class."""
-    banded = sketches.select("id", F.explode("bands").alias("band"))
+def similar_pairs(bands: DataFrame, runs: DataFrame, least: float = SIMILAR) -> DataFrame:
+    """Pairs ``u, v`` of at least the given Jaccard similarity, enough of them to connect each class.
+
+    ``bands`` has ``id, bands`` of the documents to compare, ``runs`` has ``id, runs`` of those at least.
+    """
+    banded = bands.select("id", F.explode("bands").alias("band"))
     ends = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     tried = (banded.join(ends, "band")
              .select("id", F.explode(F.array("low", "high")).alias("with")).filter("id != with")
              .select(F.least("id", "with").alias("u"), F.greatest("id", "with").alias("v")).distinct())
-    left = sketches.select(F.col("id").alias("u"), F.col("runs").alias("_u"))
-    right = sketches.select(F.col("id").alias("v"), F.col("runs").alias("_v"))
+    left = runs.select(F.col("id").alias("u"), F.col("runs").alias("_u"))
+    right = runs.select(F.col("id").alias("v"), F.col("runs").alias("_v"))
     common = F.size(F.array_intersect("_u", "_v"))
     return (tried.join(right, "v").join(left, "u")
             .filter(common >= least * (F.size("_u") + F.size("_v") - common)).select("u", "v"))
@@ -123,13 +126,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``).
 
     A class is named by its least document id. Equal texts are in one class, null and empty
-    ones too. Texts of white space only are alike only if they are equal.
+    ones too. Texts of white space only are alike only if they are equal. Different texts under
+    one id may each link their classes.
     """
     every = staged(sketched(docs.select(F.col("doc_id").alias("id"), "text")), "minhash")
     texts = every.groupBy("same").agg(F.min("id").alias("first"))
-    one_each = (every.join(texts.select(F.col("first").alias("id"), "same"), ["id", "same"])
-                .dropDuplicates(["id"]))
-    classes = components(similar_pairs(one_each))
+    one_each = every.select("id", "same", "bands").join(texts.withColumnRenamed("first", "id"), ["id", "same"])
+    classes = components(similar_pairs(one_each, every.select("id", "runs")))
     named = (texts.join(classes, F.col("first") == F.col("node"), "left")
              .select("same", F.coalesce("component", "first").alias("class_id")))
     return every.select(F.col("id").alias("doc_id"), "same").join(named, "same").select("doc_id", "class_id")
