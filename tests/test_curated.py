@@ -7,10 +7,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
 from txnrisk.config import FEATURES
 from txnrisk.plans import curated
+from txnrisk.sources import tables
 
 CASES = [
     (curated.class_counts, curated.CLASS_COUNTS_SQL),
@@ -180,3 +182,15 @@ def test_upsert_is_idempotent(spark, sf_dir, tmp_path):
     second = spark_rows(curated.curated_txns_upsert(spark, sf_dir, table_root=root))
     assert first == second
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_merging_in_parts_equals_merging_at_once(spark, sf_dir, tmp_path):
+    txns = tables.card_txns(spark, sf_dir)
+    (tmp_path / "a").mkdir()
+    first = F.xxhash64("txn_id", "ingested_at") % 2 == 0
+    for name, rows in (("a", txns.filter(first)), ("b", txns.filter(~first))):
+        rows.write.parquet(f"{tmp_path}/{name}/card_txns.parquet")
+    root = f"{tmp_path}/table"
+    for name in ("a", "b", "b", "a"):
+        merged = curated.curated_txns_upsert(spark, f"{tmp_path}/{name}", table_root=root)
+    assert spark_rows(merged) == spark_rows(curated.curated_txns_upsert(spark, sf_dir))

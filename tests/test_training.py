@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from txnrisk.config import FEATURES
+from txnrisk.config import FEATURES, ForestParams, TrainingConfig
 from txnrisk.operators import prepare as pp
 from txnrisk.operators import training as tr
-from txnrisk.plans import training
+from txnrisk.plans import callers, evaluation, models, store, training
 from txnrisk.sources import tables, versioned
 
+SMALL = TrainingConfig(forest=ForestParams(num_trees=5, max_depth=4))
+
 
 def test_raw_prefix_summary_laws(spark, sf_dir):
     row = training.train_from_raw_prefix(spark, sf_dir).first()
@@ -58,9 +61,7 @@ def test_one_class_and_empty_inputs(spark, tmp_path):
 def test_published_model_reloads_and_scores_alike(spark, sf_dir, tmp_path):
     rows = pp.training_rows(tables.card_txns(spark, sf_dir))
     weighted = pp.attach_weights(rows, pp.checked_weights(rows))
-    from txnrisk.config import ForestParams, TrainingConfig
-    cfg = TrainingConfig(forest=ForestParams(num_trees=5, max_depth=4))
-    model = tr.fit(weighted, cfg)
+    model = tr.fit(weighted, cfg := SMALL)
     pub = tr.publish(spark, model, str(tmp_path / "store"), "test", 1, None, cfg=cfg)
     assert tr.latest_published(spark, str(tmp_path / "store"))[0] == pub.version
     again = PipelineModel.load(f"{pub.path}/model")
@@ -69,3 +70,122 @@ def test_published_model_reloads_and_scores_alike(spark, sf_dir, tmp_path):
     assert [r.fraud_probability for r in a] == [r.fraud_probability for r in b]
     nodes = spark.read.parquet(f"{pub.path}/forest_nodes")
     assert nodes.count() == pub.summary.nodes
+
+
+def test_infinite_values_rank_beyond_finite_ones(spark):
+    # Made-up rows: only an infinite V1 tells fraud, and no row may be left out.
+    inf = float("inf")
+    rows = [(*[float(i % 7)] * 30, 0, 1.0) for i in range(200)] + [(1.0, inf, *[1.0] * 28, 1, 4.0)] * 50
+    rows += [(1.0, -inf, *[1.0] * 28, 0, 1.0)] * 50
+    names = ", ".join(f"{f} double" for f in FEATURES)
+    train = spark.createDataFrame(rows, f"{names}, Class int, weight double")
+    model = tr.fit(train, SMALL)
+    scaler, _, forest = tr.stages(model)
+    assert forest.trees[0].toDebugString and max(scaler.mean) < 10
+    got = tr.predict(model, train, ["Class"]).groupBy("Class").agg(F.avg("fraud_probability").alias("p")).collect()
+    share = {r.Class: r.p for r in got}
+    assert share[1] > 0.7 > 0.3 > share[0]
+
+
+def test_fits_do_not_depend_on_partitions(spark, sf_dir):
+    rows = pp.training_rows(tables.card_txns(spark, sf_dir))
+    weighted = pp.attach_weights(rows, pp.checked_weights(rows))
+    one, many = (tr.stages(tr.fit(weighted.repartition(n), SMALL))[2].toDebugString.split("\n", 1)[1] for n in (1, 9))
+    # sums in another order may differ in a number's last digits
+    numbers = re.compile(r"-?\d+\.\d+(?:E-?\d+)?")
+    assert numbers.sub("x", one) == numbers.sub("x", many)
+    assert [float(x) for x in numbers.findall(one)] == pytest.approx([float(x) for x in numbers.findall(many)])
+
+
+def test_a_second_run_replaces_the_splits(spark, sf_dir, tmp_path):
+    lines = tables.txn_lines(spark, sf_dir).filter("object_key LIKE 'raw/%'")
+    for _ in range(2):
+        run = training.run_training(spark, lines, "raw/", str(tmp_path), cfg=SMALL)
+    assert run.model_version == 2
+    written = spark.read.parquet(f"{tmp_path}/processed")
+    assert written.count() == run.train_rows + run.test_rows == run.n_genuine + run.n_fraud
+
+
+def test_trigger_file_trains_on_one_object(spark, sf_dir):
+    row = training.train_from_trigger_file(spark, sf_dir).first()
+    counts = {r.object_key: r for r in
+              training.rl.per_object_counts(tables.txn_lines(spark, sf_dir)).collect()}
+    assert row.rows_kept == counts[row.trigger].kept_rows
+    assert row.n_genuine + row.n_fraud == counts[row.trigger].valid_rows
+
+
+def test_weighted_table_sets_invalid_rows_aside(spark, sf_dir, tmp_path):
+    rows = training.train_weighted_table(spark, sf_dir, str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/invalid")
+    assert rows.count() + aside.count() == tables.card_txns(spark, sf_dir).count()
+    assert aside.filter("problem IS NULL").count() == 0
+    assert len(versioned.committed_versions(spark, f"{tmp_path}/models")) == 1
+
+
+def test_holdout_is_told_apart(spark, data_root):
+    row = training.holdout_evaluation(spark, f"{data_root}/sf0.1").first()
+    assert row.roc_auc >= 0.9
+    assert row.tp + row.fp + row.tn + row.fn == row.test_rows
+    assert row.tp + row.fn == row.positives
+
+
+def test_fitted_forest_has_whole_trees(spark, sf_dir):
+    nodes = training.forest_fit(spark, sf_dir)
+    per_tree = nodes.groupBy("tree_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("left_child") == -1).alias("leaves"))
+    assert {r.n == 2 * r.leaves - 1 for r in per_tree.collect()} == {True}
+    assert per_tree.count() == 100
+
+
+def test_serving_uses_what_was_just_published(spark, sf_dir, tmp_path, monkeypatch):
+    top = tables.model_versions(spark, sf_dir).agg(F.max("version")).first()[0]
+    served = store.retrain_and_serve(spark, sf_dir, str(tmp_path))
+    assert {r[0] for r in served.filter("status = 200").select("model_version").distinct().collect()} == {top + 1}
+    monkeypatch.setattr(tr, "output_manifest", lambda *_: spark.createDataFrame([(0,)], "objects int"))
+    with pytest.raises(tr.EmptyOutputError):
+        store.retrain_and_serve(spark, sf_dir, str(tmp_path))
+    assert store.latest_of_all(spark, sf_dir, f"{tmp_path}/models").version == top + 1
+
+
+def test_republished_model_scores_alike(spark, sf_dir, tmp_path):
+    rows = {r.version: r for r in store.model_store_registry(spark, sf_dir, str(tmp_path)).collect()}
+    new = max(rows)
+    old = max(v for v, r in rows.items() if r.status == "committed" and v != new)
+    assert (rows[new].source, rows[new].is_latest, rows[new].nodes) == ("published", True, rows[old].nodes)
+    registry, nodes = tr.merged_registry(spark, str(tmp_path), tables.model_versions(spark, sf_dir),
+                                         tables.forest_nodes(spark, sf_dir))
+    loaded = models.fo.load_models(spark, registry, nodes, [old, new], f"{tmp_path}/forests")
+    txns = tables.card_txns(spark, sf_dir)
+    scores = [models.fo.score(txns, m).select("txn_id", "fraud_probability") for m in loaded.values()]
+    assert scores[0].exceptAll(scores[1]).count() == 0
+
+
+def test_run_report_reads_outputs_back(spark, sf_dir):
+    rows = {r.output: r for r in store.training_run_report(spark, sf_dir).collect()}
+    assert rows["train"].rows > rows["test"].rows > 0
+    assert min(r.objects for r in rows.values()) > 0
+    assert rows["model"].num_trees == 100 <= rows["model"].total_nodes
+    assert "RandomForestClassificationModel" in rows["model"].stages
+
+
+def test_written_output_is_listed(spark, sf_dir):
+    row = training.written_output_audit(spark, sf_dir).first()
+    assert row.objects > 0 and row.total_bytes > 0
+    assert row.first_paths == sorted(row.first_paths)
+
+
+def test_caller_table_with_its_own_columns(spark, sf_dir):
+    scored = callers.train_caller_table(spark, sf_dir)
+    assert evaluation.roc_auc(scored.filter("weight IS NOT NULL")) >= 0.9
+    sums = scored.filter("weight IS NOT NULL").groupBy("Class").agg(F.sum("weight").alias("w")).collect()
+    assert math.isclose(sums[0].w, sums[1].w)
+
+
+def test_months_are_replayed_in_order(spark, sf_dir):
+    rows = sorted(evaluation.monthly_backtest(spark, sf_dir).collect())
+    seen = 0
+    for r in rows:
+        assert r.train_rows == seen
+        seen += r.test_rows
+        if r.status == "scored":
+            assert (r.tp + r.fn, r.tp + r.fp + r.tn + r.fn) == (r.test_frauds, r.test_rows)
+    assert seen > 0

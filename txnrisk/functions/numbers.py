@@ -26,3 +26,13 @@ def is_finite(x: Column) -> Column:
 
 def finite_or_null(x: Column) -> Column:
     return F.when(is_finite(x), x)
+
+
+def number_in_text(text: Column) -> Column:
+    """The number a text holds, with spaces around it, any case and sign; null for other text."""
+    bare = F.lower(F.trim(text))
+    unsigned = F.regexp_replace(bare, "^[+-]", "")
+    infinite = F.when(bare.startswith("-"), float("-inf")).otherwise(float("inf"))
+    return (F.when(~text.rlike(REQUEST_NUMBER_PATTERN), F.lit(None).cast("double"))
+            .when(unsigned == "nan", float("nan")).when(unsigned.isin("inf", "infinity"), infinite)
+            .otherwise(bare.try_cast("double")))

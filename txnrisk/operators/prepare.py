@@ -1,15 +1,14 @@
 """Training-row selection, class weights and train/test splits.
 
-Class weights come from a two-row aggregate (one row per class); attaching
-them is a broadcast join against that table, whose size is bounded by
-the number of label values training accepts (two). Splits are narrow
+Class weights come from a two-row aggregate (one row per class), and
+attaching them is a projection. Splits are narrow
 projections: the keyed split hashes ``txn_id`` and needs no shuffle or
 sort, and the random split draws ``rand(seed)`` per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.config import (FEATURES, KEYED_SPLIT_BUCKETS, KEYED_SPLIT_TEST_FROM,
@@ -51,23 +50,24 @@ def _all_rows():
     return Window.partitionBy(F.lit(0))
 
 
-def checked_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
-    """The class weight table, after checking that both classes are present.
-
-    Only the two aggregate rows reach the driver.
-    """
-    weights = class_weight_table(train, label)
-    present = {r[label] for r in weights.select(label).collect()}
-    missing = [c for c in CLASSES if c not in present]
+def checked_weight_rows(train: DataFrame, label: str = LABEL) -> list[Row]:
+    """The rows of the class weight table, one per class, after checking that both are there."""
+    rows = class_weight_table(train, label).collect()
+    missing = [c for c in CLASSES if c not in {r[label] for r in rows}]
     if missing:
         raise MissingClassError(
             f"training rows have no {label} {missing[0]} rows; both classes are needed")
-    return weights
+    return rows
+
+
+def checked_weights(train: DataFrame, label: str = LABEL) -> dict[int, float]:
+    """The weight of each class."""
+    return {r[label]: r[WEIGHT] for r in checked_weight_rows(train, label)}
 
 
-def attach_weights(train: DataFrame, weights: DataFrame, label: str = LABEL) -> DataFrame:
-    """Add ``weight`` to every training row by a broadcast join on the label."""
-    return train.join(F.broadcast(weights.select(label, WEIGHT)), label)
+def attach_weights(train: DataFrame, weights: dict[int, float], label: str = LABEL) -> DataFrame:
+    """Add ``weight`` to every training row."""
+    return train.withColumn(WEIGHT, F.when(F.col(label) == 1, F.lit(weights[1])).otherwise(F.lit(weights[0])))
 
 
 def keyed_bucket(key: Column, seed: int = SEED) -> Column:

@@ -1,8 +1,8 @@
 """Fit, publish and describe fraud models with stock MLlib stages.
 
 The pipeline is the training job's: assemble the features into a vector
-(null or NaN is an error), standardise with the train part's mean and
-sample deviation, index the label by descending frequency, and fit a
+(null or NaN is an error), standardise with the mean and sample deviation
+of the train part's finite values, index the label by descending frequency, and fit a
 class-weighted random forest. Only stock stages are used, so a saved model
 loads anywhere with ``PipelineModel.load``.
 
@@ -21,68 +21,70 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import StandardScalerModel, StringIndexer, StringIndexerModel, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (SQLTransformer, StandardScaler, StandardScalerModel, StringIndexer,
+                                StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import TrainingConfig
+from txnrisk.operators.forest import RegistryModel
 from txnrisk.sources import versioned
+from txnrisk.sources.manifest import output_manifest
 
 
-def build_pipeline(cfg: TrainingConfig = TrainingConfig()) -> Pipeline:
-    fp = cfg.forest
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(cfg.features), outputCol="numericFeatures",
-                        handleInvalid="error"),
-        StandardScaler(inputCol="numericFeatures", outputCol="features", withMean=True,
-                       withStd=True),
-        StringIndexer(inputCol=cfg.label, outputCol="label", stringOrderType="frequencyDesc",
-                      handleInvalid="error"),
-        RandomForestClassifier(
-            featuresCol="features", labelCol="label", weightCol=cfg.weight,
-            numTrees=fp.num_trees, maxDepth=fp.max_depth, maxBins=fp.max_bins,
-            impurity=fp.impurity, featureSubsetStrategy=fp.feature_subset_strategy,
-            bootstrap=fp.bootstrap, subsamplingRate=fp.subsampling_rate,
-            minInstancesPerNode=fp.min_instances_per_node, seed=fp.seed),
-    ])
+#: Stands for an infinite feature value: beyond every finite one that occurs, also after scaling.
+FAR = 1e200
+#: Rows that one partition of a fit holds on average.
+FIT_ROWS = 50_000
 
 
-def fittable(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> DataFrame:
-    """Training rows the stages can fit on: every feature finite.
+def capped(feature: str) -> str:
+    return f"_capped_{feature}"
 
-    Training rows may hold infinite values; they are weighted, split, written
-    and scored like any other, but a standardiser fitted on them would have
-    an infinite mean and turn the whole feature into NaN, which the forest
-    rejects. They are therefore left out of the fit itself.
+
+def finite_scaler(train: DataFrame, features: tuple[str, ...]) -> StandardScalerModel:
+    """Mean and sample deviation of each feature's finite values, as a stock scaler model.
+
+    The scaler is fitted on two rows that have exactly these statistics.
     """
-    from txnrisk.functions.numbers import is_finite
-    ok = is_finite(F.col(cfg.features[0]))
-    for f in cfg.features[1:]:
-        ok = ok & is_finite(F.col(f))
-    return train.filter(ok)
-
-
-def balanced(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Spread a large fit input over the cluster's cores.
-
-    Forest fitting makes one pass over its input per group of tree nodes and
-    works partition by partition, so a large input held in fewer partitions
-    than cores leaves cores idle for the whole fit. Each pass also merges
-    per-partition histograms, so a small input is best left in few
-    partitions. Inputs that already have enough partitions, as large tables
-    do, are left alone (no shuffle).
+    from txnrisk.functions.numbers import finite_or_null
+    stats = train.agg(*[f(finite_or_null(F.col(name))) for name in features for f in (F.avg, F.stddev_samp)]).first()
+    means, spreads = ([x or 0.0 for x in stats[i::2]] for i in (0, 1))
+    pair = [(Vectors.dense([m + sign * d / 2 ** 0.5 for m, d in zip(means, spreads)]),) for sign in (-1, 1)]
+    return StandardScaler(inputCol="numericFeatures", outputCol="features", withMean=True, withStd=True).fit(
+        train.sparkSession.createDataFrame(pair, ["numericFeatures"]))
+
+
+def laid_out(train: DataFrame, columns: list[str]) -> DataFrame:
+    """The same partitions and row order for the same rows, on any cluster.
+
+    A forest draws its samples by partition and position, so this makes fits repeatable.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    have = df.rdd.getNumPartitions()
-    if have >= cores:
-        return df
-    want = min(cores, -(-df.count() // rows_per_partition))
-    return df.repartition(want) if want > have else df
+    key = F.xxhash64(*columns)
+    return (train.repartition(train.count() // FIT_ROWS + 1, key).sortWithinPartitions(key, *columns))
 
 
 def fit(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
-    return build_pipeline(cfg).fit(balanced(fittable(train, cfg)))
+    """Fit on every row of ``train``; infinite values rank beyond finite ones."""
+    fp = cfg.forest
+    caps = ", ".join(f"CASE WHEN abs(`{f}`) = double('Infinity') THEN sign(`{f}`) * {FAR!r}D ELSE `{f}` END "
+                     f"AS `{capped(f)}`" for f in cfg.features)
+    pipeline = Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {caps} FROM __THIS__"),
+        VectorAssembler(inputCols=[capped(f) for f in cfg.features], outputCol="numericFeatures", handleInvalid="error"),
+        finite_scaler(train, cfg.features),
+        StringIndexer(inputCol=cfg.label, outputCol="label", stringOrderType="frequencyDesc", handleInvalid="error"),
+        RandomForestClassifier(
+            featuresCol="features", labelCol="label", weightCol=cfg.weight,
+            numTrees=fp.num_trees, maxDepth=fp.max_depth, maxBins=fp.max_bins,
+            impurity=fp.impurity, featureSubsetStrategy=fp.feature_subset_strategy,
+            bootstrap=fp.bootstrap, subsamplingRate=fp.subsampling_rate,
+            minInstancesPerNode=fp.min_instances_per_node, seed=fp.seed),
+    ])
+    columns = [*cfg.features, cfg.label, cfg.weight]
+    return pipeline.fit(laid_out(train.select(*columns), columns))
 
 
 def stages(model: PipelineModel):
@@ -111,14 +113,14 @@ def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame
 @dataclass
 class ModelSummary:
     model_type: str
-    stages: int
+    stages: list[str]
     trees: int
     nodes: int
 
 
 def summarize(model: PipelineModel) -> ModelSummary:
     _, _, forest = stages(model)
-    return ModelSummary(type(forest).__name__, len(model.stages), forest.getNumTrees,
+    return ModelSummary(type(forest).__name__, [type(s).__name__ for s in model.stages], forest.getNumTrees,
                         forest.totalNumNodes)
 
 
@@ -132,6 +134,10 @@ class Published:
     summary: ModelSummary
 
 
+class EmptyOutputError(RuntimeError):
+    """Raised when an output that must hold data holds none."""
+
+
 def next_version(spark: SparkSession, store_root: str, registry: DataFrame | None) -> int:
     floor = 1
     if registry is not None:
@@ -181,6 +187,9 @@ def publish(spark: SparkSession, model: PipelineModel, store_root: str, trigger:
         "feature_std array<double>, labels array<string>, num_trees int, valid_rows long")
     entry = entry.withColumn("committed_at", F.current_timestamp())
     entry.write.parquet(f"{path}/model_versions")
+    for written in ("model", "forest_nodes", "model_versions"):
+        if not output_manifest(spark, f"{path}/{written}").first()["objects"]:
+            raise EmptyOutputError(f"publishing wrote nothing to {path}/{written}")
     versioned.commit(spark, path, note=run_id)
     return Published(version, path, run_id, summarize(model))
 
@@ -189,3 +198,27 @@ def latest_published(spark: SparkSession, store_root: str) -> tuple[int, str] |
     """The highest committed version of the store, or None."""
     committed = versioned.committed_versions(spark, store_root)
     return committed[-1] if committed else None
+
+
+#: Columns of the given registry, which published versions share.
+REGISTRY_COLUMNS = ("version", "run_id", "trigger", "status", "started_at", "committed_at", "row_count",
+                    "feature_names", "feature_mean", "feature_std", "labels", "num_trees")
+
+
+def merged_registry(spark: SparkSession, store_root: str, registry: DataFrame,
+                    nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The given registry and trees together with all committed versions of a store."""
+    registry = registry.select(*REGISTRY_COLUMNS)
+    for _, path in versioned.committed_versions(spark, store_root):
+        registry = registry.unionByName(spark.read.parquet(f"{path}/model_versions").select(*REGISTRY_COLUMNS))
+        nodes = nodes.unionByName(spark.read.parquet(f"{path}/forest_nodes").select(*nodes.columns))
+    return registry, nodes
+
+
+def load_published(spark: SparkSession, version: int, path: str) -> RegistryModel:
+    """A published version, ready to score with its own statistics, labels and trees."""
+    model = PipelineModel.load(f"{path}/model")
+    scaler, indexer, forest = stages(model)
+    names = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
+    return RegistryModel(version, [n.removeprefix(capped("")) for n in names], [float(x) for x in scaler.mean],
+                         [float(x) for x in scaler.std], list(indexer.labels), forest.getNumTrees, forest, path)

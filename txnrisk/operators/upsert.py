@@ -14,10 +14,12 @@ the shuffle, unlike a window that would gather all its rows in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources.versioned import committed_versions, next_version_path
+from txnrisk.sources.versioned import commit, commit_note, committed_versions, next_version_path
 
 
 def pick_per_key(rows: DataFrame, key: str, preference: list[Column],
@@ -37,30 +39,39 @@ def pick_per_key(rows: DataFrame, key: str, preference: list[Column],
                          *([count_col] if count_col else []))
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """Tells one batch of rows from another, whatever their order."""
+    hashed = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    return "-".join(str(x) for x in rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashed), F.lit(0))).first())
+
+
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, key: str,
-                   preference: list[Column], keep_greatest: list[str] = (),
-                   largest: bool = True) -> str:
+                   preference: list[Column], add: list[str] = (), largest: bool = True) -> str:
     """Merge ``updates`` (one row per key) into the table at ``root``.
 
-    Keys present on both sides keep the row preferred by ``preference``;
-    columns in ``keep_greatest`` keep their greatest value. New keys are
-    inserted, other keys are carried over unchanged. Returns the path of the
-    new committed snapshot. Merging the same updates again yields the same
-    rows.
+    Keys present on both sides keep the row preferred by ``preference``; columns in ``add`` are
+    added up. New keys are inserted, other keys are carried over unchanged. Returns the path of the
+    newest committed snapshot. Its marker lists the batches it holds, so that merging a batch again
+    changes nothing.
     """
-    versions = committed_versions(spark, root)
-    combined = updates
-    if versions:
-        current = spark.read.parquet(versions[-1][1])
-        combined = current.select(*updates.columns).unionByName(updates)
-    others = [c for c in updates.columns if c != key and c not in keep_greatest]
+    incoming = f"{root}/incoming/{uuid.uuid4().hex}"
+    updates.write.parquet(incoming)
+    updates = spark.read.parquet(incoming)
+    batch, applied, combined = _fingerprint(updates), [], updates
+    if versions := committed_versions(spark, root):
+        newest = versions[-1][1]
+        applied = commit_note(spark, newest).split()
+        if batch in applied:
+            return newest
+        combined = spark.read.parquet(newest).select(*updates.columns).unionByName(updates)
+    others = [c for c in updates.columns if c != key and c not in add]
     packed = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)],
                       *[F.col(c) for c in others])
     pick = F.max if largest else F.min
-    merged = combined.groupBy(key).agg(pick(packed).alias("_best"),
-                                       *[F.max(c).alias(c) for c in keep_greatest])
-    out = merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in others],
-                        *keep_greatest).select(*updates.columns)
+    merged = combined.groupBy(key).agg(pick(packed).alias("_best"), *[F.sum(c).alias(c) for c in add])
+    out = merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in others], *add).select(*updates.columns)
     path = next_version_path(spark, root)
-    out.write.mode("errorifexists").parquet(path)
+    # the marker is written below, with its list
+    out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    commit(spark, path, note=" ".join([*applied, batch]))
     return path

@@ -48,7 +48,8 @@ def class_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, base: str) -> DataFrame:
-    return pp.checked_weights(_train_rows(spark, base))
+    rows = pp.checked_weight_rows(_train_rows(spark, base))
+    return spark.createDataFrame([tuple(r) for r in rows], f"{LABEL} int, rows bigint, {WEIGHT} double")
 
 
 def attach_weights(spark: SparkSession, base: str) -> DataFrame:
@@ -257,7 +258,7 @@ def curated_txns_upsert(spark: SparkSession, base: str, table_root: str | None =
     updates = latest_ingestions(txns.select(*cols))
     root = table_root or f"{run_dir(spark, 'current_state')}/card_txns"
     path = merge_snapshot(spark, root, updates, "txn_id", upsert_preference(),
-                          keep_greatest=["versions"])
+                          add=["versions"])
     return spark.read.parquet(path).select(*cols, "versions")
 
 

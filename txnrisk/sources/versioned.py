@@ -68,5 +68,15 @@ def commit(spark: SparkSession, path: str, note: str = "") -> None:
         stream.close()
 
 
+def commit_note(spark: SparkSession, path: str) -> str:
+    """What was written into the commit marker of a version folder."""
+    fs, marker, jvm = _fs_and_path(spark, f"{path.rstrip('/')}/{MARKER}")
+    stream = fs.open(marker)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{MARKER}")
