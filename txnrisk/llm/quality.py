@@ -67,12 +67,12 @@ def _repeated_words(words: Column) -> Column:
     return bind(windows, repeats)
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add struct column ``measures``: counts and ratios of each whole text.
+def measures_of(text: Column) -> Column:
+    """Counts and ratios of a whole text as one struct.
 
     A null text counts as empty: all counts are 0, and ratios over nothing are 0.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole = F.coalesce(text, F.lit(""))
     bare = F.btrim(whole, F.lit(SPACE_CHARS))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
@@ -102,7 +102,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
             share(c["n_symbols"], w["word_chars"]).alias("symbol_share"),
             share(x["n_dup_lines"], x["n_lines"]).alias("dup_line_share"))
 
-    return docs.withColumn("measures", bind(counts, ratios))
+    return bind(counts, ratios)
 
 
 def passes(rule: Rule, measures: Column) -> Column:
@@ -112,10 +112,15 @@ def passes(rule: Rule, measures: Column) -> Column:
     return low & high
 
 
+def broken_rules(measures: Column, rules: tuple[Rule, ...]) -> Column:
+    """Names of the measures whose rule is broken."""
+    return F.array_compact(F.array(*[F.when(~passes(r, measures), F.lit(r.measure)) for r in rules]))
+
+
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """Add ``measures`` and ``broken``, the names of the measures whose rule a document breaks."""
-    checks = [F.when(~passes(r, F.col("measures")), F.lit(r.measure)) for r in rules]
-    return measured(docs, text).withColumn("broken", F.array_compact(F.array(*checks)))
+    return (docs.withColumn("measures", measures_of(F.col(text)))
+            .withColumn("broken", broken_rules(F.col("measures"), rules)))
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -135,5 +140,5 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that break no rule, with their own columns unchanged."""
-    packed = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    return judge(packed, rules).filter(F.size("broken") == 0).select("doc.*")
+    # One expression: a filter on columns made before would compute the measures once per rule.
+    return docs.filter(bind(measures_of(F.col("text")), lambda m: F.size(broken_rules(m, rules)) == 0))
