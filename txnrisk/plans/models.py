@@ -10,6 +10,8 @@ aggregated where a report asks for it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -250,34 +252,26 @@ def score_stability_between_versions(spark: SparkSession, base: str) -> DataFram
                        .alias("changed"))
 
 
+def version_counts(rows: DataFrame, model: fo.RegistryModel) -> DataFrame:
+    """One row: how a version's decisions on labelled rows turned out."""
+    scored = fo.score(rows.select(LABEL, *model.feature_names), model)
+    fraud, flagged = F.col(LABEL) == 1, F.col("predicted_class") == 1
+    return scored.agg(F.lit(model.version).cast("bigint").alias("version"), F.count(F.lit(1)).alias("rows"),
+                      F.count_if(fraud & flagged).alias("tp"), F.count_if(~fraud & flagged).alias("fp"),
+                      F.count_if(~fraud & ~flagged).alias("tn"), F.count_if(fraud & ~flagged).alias("fn"))
+
+
 def confusion_by_version(spark: SparkSession, base: str) -> DataFrame:
-    """Every committed version scores every training row in one pass: the
-    forests are applied one after another as projections of the same scan,
-    and a single aggregate counts all versions' outcomes."""
+    """Every committed version scores every training row. Each version is a branch of its own
+    that reads the model's columns only, so versions run side by side."""
     registry, _ = _registry(spark, base)
-    versions = fo.committed_version_list(registry)
-    models = load_versions(spark, base, versions)
-    feats = models[versions[0]].feature_names
-    scored = tables.card_txns(spark, base).filter(training_row()).select(LABEL, *feats)
-    for v in versions:
-        scored = fo.score(scored, models[v], tag=f"v{v}")
-    pos = F.col(LABEL) == 1
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for v in versions:
-        pred = F.col(f"predicted_class_v{v}") == 1
-        aggs += [F.count(F.when(pos & pred, 1)).alias(f"tp{v}"),
-                 F.count(F.when(~pos & pred, 1)).alias(f"fp{v}"),
-                 F.count(F.when(~pos & ~pred, 1)).alias(f"tn{v}"),
-                 F.count(F.when(pos & ~pred, 1)).alias(f"fn{v}")]
-    wide = scored.agg(*aggs)
-    structs = [F.struct(F.lit(v).cast("bigint").alias("version"),
-                        *[F.col(f"{m}{v}").alias(m) for m in ("tp", "fp", "tn", "fn")])
-               for v in versions]
-    agg = wide.select("rows", F.inline(F.array(*structs)))
-    return agg.select("version", "rows", "tp", "fp", "tn", "fn",
-                      ((F.col("tp") + F.col("tn")) / F.col("rows")).alias("accuracy"),
-                      F.when(F.col("tp") + F.col("fn") > 0,
-                             F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"))
+    models = load_versions(spark, base, fo.committed_version_list(registry))
+    rows = tables.card_txns(spark, base).filter(training_row())
+    counts = reduce(DataFrame.unionByName, (version_counts(rows, m) for m in models.values()))
+    return counts.select("version", "rows", "tp", "fp", "tn", "fn",
+                         ((F.col("tp") + F.col("tn")) / F.col("rows")).alias("accuracy"),
+                         F.when(F.col("tp") + F.col("fn") > 0,
+                                F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"))
 
 
 def _scored_training_rows(spark: SparkSession, base: str) -> DataFrame:
