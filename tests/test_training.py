@@ -131,7 +131,8 @@ def test_holdout_is_told_apart(spark, data_root):
 
 def test_fitted_forest_has_whole_trees(spark, sf_dir):
     nodes = training.forest_fit(spark, sf_dir)
-    per_tree = nodes.groupBy("tree_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("left_child") == -1).alias("leaves"))
+    per_tree = nodes.groupBy("tree_id").agg(F.count(F.lit(1)).alias("n"),
+                                            F.count_if(F.col("left_child") == -1).alias("leaves"))
     assert {r.n == 2 * r.leaves - 1 for r in per_tree.collect()} == {True}
     assert per_tree.count() == 100
 
