@@ -3,8 +3,7 @@
 A document is cut into chunks of lines where a hash over two neighbouring lines is smaller
 than the hashes beside it. A cut depends on the lines around it only, so a shared passage gets
 the same cuts wherever it stands, and no two cuts are adjacent, so chunks have two lines or more.
-Chunks whose hash repeats are compared byte for byte; of equal ones the first stays, by document
-id and place.
+Chunks are compared byte for byte; of equal ones the first stays, by document id and place.
 """
 
 from __future__ import annotations
@@ -46,12 +45,11 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     found = (_identified(docs.select("doc_id", "text"))
              .select("_id", "_hash", F.posexplode(chunks_of(F.col("text"))).alias("_nr", "_chunk"))
              .filter(F.contains(F.btrim("_chunk", F.lit(SPACE_CHARS)), F.lit("\n")))
-             .select("_id", "_hash", "_nr", place.alias("_place"), F.xxhash64("_chunk").alias("_key"), "_chunk"))
-    places = staged(found.drop("_chunk"), "line-chunks")
-    repeats = places.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_key")
-    first = (found.select("_key", "_chunk", "_place").join(repeats, "_key", "left_semi")
-             .groupBy("_key", "_chunk").agg(F.min("_place").alias("_place")))
-    later = places.join(repeats, "_key", "left_semi").join(first, "_place", "left_anti")
+             .withColumn("_place", place))
+    # Grouping compares the chunks' bytes; tasks merge their equal chunks before any text is shuffled.
+    first = found.groupBy("_chunk").agg(F.min("_place").alias("_place"))
+    places = staged(found.select("_id", "_hash", "_nr", "_place"), "line-chunks")
+    later = places.join(first, "_place", "left_anti")
     return later.groupBy("_id", "_hash").agg(F.collect_set("_nr").alias("_removed"))
 
 
