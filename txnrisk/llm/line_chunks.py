@@ -54,7 +54,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``; adds ``_chunks`` and ``_removed``.
+    """Each document as ``_doc``, with ``doc_id``, ``text``, what is ``_kept`` of it and the chunks ``_removed``.
 
     Null and one-line texts stay as they are. Blank lines alone are never a repeated chunk.
     """
