@@ -15,8 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType
 
-from txnrisk.llm.common import CHUNK_BYTES, mixed
+from txnrisk.llm.common import mixed
 
+#: Text parsed at once; a byte takes about 60 bytes of memory meanwhile.
+PARSED_BYTES = 2 << 20
 #: Samples per level; each takes four hexadecimal digits.
 SAMPLES = 32
 #: Levels sampled: phrases of about 3 and 10 bytes.
@@ -113,7 +115,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // PARSED_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     return pa.array([f for a, b in zip(cuts, cuts[1:]) if b > a for f in fingerprints_of(texts.slice(a, b - a))],
                     pa.string())
