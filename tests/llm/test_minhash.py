@@ -51,6 +51,18 @@ def test_classes_match_a_comparison_of_all_pairs(spark, texts):
     assert [got[i] for i in range(len(texts))] == least_members(len(texts), links)
 
 
+def test_edited_copies_of_one_text_are_one_class(spark):
+    """Most copies are similar to a few almost unchanged ones only, which stand anywhere in the order."""
+    rng, words, copies = random.Random(5), odd.prose(77, 204).split(), []
+    for copy in range(1000):
+        changed = words[:]
+        for place in rng.sample(range(2, 200, 6), 0 if copy < 10 else rng.randint(2, 4)):
+            changed[place] = f"new{rng.randrange(10**9)}"
+        copies.append(" ".join(changed) + (f" end{copy}" if copy < 10 else ""))
+    rng.shuffle(copies)
+    assert {r.class_id for r in minhash.duplicate_classes(odd.table(spark, copies)).collect()} == {0}
+
+
 def test_one_document_of_each_class_stays(spark, texts):
     docs = odd.table(spark, texts)
     kept = minhash.distinct_documents(docs)

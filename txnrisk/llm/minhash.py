@@ -6,9 +6,12 @@ a signature notes who came first at each place. Two documents agree at a place w
 probability Jaccard similarity of their weighted sets. Arrivals after all places are taken don't
 matter, so they are not drawn.
 
-Documents that agree in a whole band of places are candidates. Each is compared with the first and
-the last document of its band exactly, by the runs they share; similar ones are linked, and linked
-ones form a class. Equal texts are merged before all this.
+Documents that agree in a whole band of places are candidates. Candidates are compared exactly, by
+the runs they share; similar ones are linked, and linked ones form a class. Most links are found by
+comparing each document with the first and the last one of its band, and then with the one that has
+the fewest runs of its own. Documents that still share a band with another class are compared with
+all documents that they can be similar to: those that share one of their rarest runs. Equal texts
+are merged before all this.
 """
 
 from __future__ import annotations
@@ -105,23 +108,94 @@ def sketched(docs: DataFrame) -> DataFrame:
         run, f"id {kind}, same string, bands array<bigint>, runs array<int>")
 
 
-def similar_pairs(bands: DataFrame, runs: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """Pairs ``u, v`` of at least the given Jaccard similarity, enough of them to connect each class.
-
-    ``bands`` has ``id, bands`` of the documents to compare, ``runs`` has ``id, runs`` of those at least.
-    """
-    banded = bands.select("id", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    tried = (banded.join(ends, "band")
-             .select("id", F.explode(F.array("low", "high")).alias("with")).filter("id != with")
-             .select(F.least("id", "with").alias("u"), F.greatest("id", "with").alias("v")).distinct())
+def verified(tried: DataFrame, runs: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``u, v`` that have at least the given Jaccard similarity."""
     left = runs.select(F.col("id").alias("u"), F.col("runs").alias("_u"))
     right = runs.select(F.col("id").alias("v"), F.col("runs").alias("_v"))
     common = F.size(F.array_intersect("_u", "_v"))
-    return (tried.join(right, "v").join(left, "u")
+    return (tried.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+            .join(right, "v").join(left, "u")
             .filter(common >= least * (F.size("_u") + F.size("_v") - common)).select("u", "v"))
 
 
+def pairs_with_ends(banded: DataFrame) -> DataFrame:
+    """Each document of ``id, band`` with the first and the last one of its band."""
+    ends = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    return (banded.join(ends, "band")
+            .select(F.col("id").alias("u"), F.explode(F.array("low", "high")).alias("v")).filter("u != v"))
+
+
+def in_open_bands(banded: DataFrame) -> DataFrame:
+    """Rows of ``id, class, band`` whose band holds more than one class."""
+    mixed_bands = banded.groupBy("band").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).filter("_a < _b")
+    return banded.join(mixed_bands, "band", "left_semi")
+
+
+def rarest_runs(docs: DataFrame, least: float) -> DataFrame:
+    """``id, size, own, rarest`` of documents ``id, same, runs``; those that share no run are left out.
+
+    ``own`` is the number of runs that no other document has. All runs are sorted by the same order,
+    own ones first, so similar documents have at least one of their ``rarest`` runs in common.
+    """
+    single = docs.select("id", F.xxhash64("same").alias("_text"), F.size("runs").alias("size"),
+                         F.explode("runs").alias("run"))
+    shared = single.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    length = F.col("size") - F.ceil(least * F.col("size")) + 1 - F.col("own")
+    return (single.join(shared, "run").groupBy("id", "_text", "size")
+            .agg(F.sort_array(F.collect_set(F.struct("n", "run"))).alias("_order"))
+            .withColumn("own", F.col("size") - F.size("_order"))
+            .select("id", "size", "own", F.transform(F.slice(
+                "_order", F.lit(1), F.greatest(length, F.lit(0)).cast("int")), lambda x: x["run"]).alias("rarest")))
+
+
+def pairs_with_centre(banded: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each document of ``id, class, band`` with the one of its band that has the fewest runs of its own."""
+    centre = (banded.join(rare.select("id", (F.col("own") / F.col("size")).alias("own")), "id").groupBy("band")
+              .agg(F.min(F.struct("own", "id", "class")).alias("_c")))
+    return (banded.join(centre, "band").filter(F.col("class") != F.col("_c.class"))
+            .select(F.col("id").alias("u"), F.col("_c.id").alias("v")))
+
+
+def pairs_between_classes(rare: DataFrame, least: float) -> DataFrame:
+    """All pairs of different classes that can be similar, of ``id, class, size, own, rarest``."""
+    single = (rare.select("id", "class", "size", "own", F.posexplode("rarest").alias("_nr", "run"))
+              .select("id", "class", "size", (F.col("own") + F.col("_nr")).alias("at"), "run"))
+    # one document of a pair is outside the largest class, so that class is never paired with itself
+    largest = (single.groupBy("run").agg(F.mode("class").alias("_largest"), F.min("class").alias("_a"),
+                                         F.max("class").alias("_b")).filter("_a < _b").select("run", "_largest"))
+    some = single.join(largest, "run")
+    a, b = some.filter("class != _largest").alias("a"), some.alias("b")
+    # what two documents share from their first common run on
+    possible = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class"))
+                   & (possible >= least * (F.col("a.size") + F.col("b.size") - possible)))
+            .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
+
+
+def similar_classes(bands: DataFrame, docs: DataFrame, least: float = SIMILAR) -> DataFrame:
+    """``id, class`` of the documents that are similar to others; a class is named by its least id.
+
+    ``bands`` has ``id, bands`` of the documents to compare, ``docs`` has ``id, same, runs`` of those at least.
+    """
+    def classed(banded: DataFrame, links: DataFrame) -> DataFrame:
+        named = components(links).select(F.col("node").alias("id"), "component")
+        return (banded.join(named, "id", "left")
+                .select("id", F.coalesce("component", "id").alias("class"), "band"))
+
+    banded = bands.select("id", F.col("id").alias("class"), F.explode("bands").alias("band"))
+    still = staged(in_open_bands(banded), "open-bands")
+    near = staged(docs.join(still.select("id").distinct(), "id", "left_semi"), "candidates")
+    links = staged(verified(pairs_with_ends(still), near, least), "links")
+
+    still = staged(in_open_bands(classed(still, links)), "open-bands")
+    rare = staged(rarest_runs(near.join(still.select("id").distinct(), "id", "left_semi"), least), "rarest-runs")
+    links = links.union(staged(verified(pairs_with_centre(still, rare), near, least), "links"))
+
+    still = in_open_bands(classed(still, links)).select("id", "class").distinct()
+    links = links.union(staged(verified(pairs_between_classes(rare.join(still, "id"), least), near, least), "links"))
+    return components(links).select(F.col("node").alias("id"), F.col("component").alias("class"))
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -132,9 +206,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     every = staged(sketched(docs.select(F.col("doc_id").alias("id"), "text")), "minhash")
     texts = every.groupBy("same").agg(F.min("id").alias("first"))
     one_each = every.select("id", "same", "bands").join(texts.withColumnRenamed("first", "id"), ["id", "same"])
-    classes = components(similar_pairs(one_each, every.select("id", "runs")))
-    named = (texts.join(classes, F.col("first") == F.col("node"), "left")
-             .select("same", F.coalesce("component", "first").alias("class_id")))
+    classes = similar_classes(one_each, every.select("id", "same", "runs"))
+    named = (texts.join(classes, F.col("first") == F.col("id"), "left")
+             .select("same", F.coalesce("class", "first").alias("class_id")))
     return every.select(F.col("id").alias("doc_id"), "same").join(named, "same").select("doc_id", "class_id")
 
 
