@@ -40,3 +40,14 @@ def test_phrases_and_notices(spark):
         assert set(filter(None, r.labels.split(","))) == noticed(text) | set(filter(None, r.base_labels.split(",")))
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
     assert licenses.scan_licenses(odd.nothing(spark)).count() == 0
+
+
+def test_wrapped_notices(spark):
+    wrapped = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and": "mit",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+        "This form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "mpl-2.0",
+    }
+    before = odd.prose(8, 205)
+    rows = licenses.scan_licenses(odd.table(spark, [f"{before}\n{t}\n{before}" for t in wrapped])).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(wrapped.values()))

@@ -1,7 +1,8 @@
 """License scans: which documents carry license notices.
 
 Short fixed phrases are counted wherever their words stand in a row. Longer notices are found by
-an exact set-similarity join between lines and templates: tokens are ordered by how rare they are
+an exact set-similarity join between blocks of text and templates. Blocks are lines, and overlapping
+windows of words that find a notice however it is wrapped. For the join, tokens are ordered by how rare they are
 in the corpus, a template and a line can only match through one of the template's rarest tokens,
 and the places of that token in both bound how much they can still share.
 """
@@ -32,9 +33,12 @@ TEMPLATES = (
     ("cc-by-sa", "licensed under cc by sa 4 0"),
 )
 
-#: Share of a template's tokens that a line must hold.
+#: Share of a template's tokens that a block must hold.
 CONTAINMENT = 0.9
 
+#: Words in a window. The next one begins at its half, so every notice is whole in one of them.
+WINDOW = 2 * max(len(t.split()) for _, t in TEMPLATES)
+
 #: Runs of ASCII characters other than letters and digits part words.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -66,28 +70,47 @@ def _vocabulary() -> list[str]:
     return sorted({w for _, t in TEMPLATES for w in t.split()})
 
 
+def _telling_words(containment: float) -> list[str]:
+    """Words of which every block that holds enough of a template has one; long ones, as they are rare."""
+    found = set()
+    for words in (sorted(set(t.split()), key=lambda w: (-len(w), w)) for _, t in TEMPLATES):
+        found.update(words[:len(words) - math.ceil(containment * len(words)) + 1])
+    return sorted(found)
+
+
 def scanned(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Phrases of each text, and per line the template words in it, where enough for a match."""
+    """Phrases of each text, and per line and window the template words in it, where enough for a match."""
     least = min(math.ceil(containment * len(set(t.split()))) for _, t in TEMPLATES)
     vocabulary = F.array(*[F.lit(w) for w in _vocabulary()])
+    telling = _telling_words(containment)
+
+    def enough(found: Column) -> Column:
+        return F.filter(found, lambda x: (F.size(x) >= least) & F.arrays_overlap(x, F.array(*map(F.lit, telling))))
+
+    def windows(text: Column) -> Column:
+        found = bind(F.split(F.btrim(text), "  "), lambda words: F.transform(
+            F.sequence(F.lit(0), F.size(words) - 1, F.lit(WINDOW // 2)),
+            lambda i: F.array_intersect(vocabulary, F.slice(words, i + 1, F.lit(WINDOW)))))
+        return F.when(F.rlike(text, F.lit(f" (?:{'|'.join(telling)}) ")), enough(found)).otherwise(
+            F.array().cast("array<array<string>>"))
 
     def lines(text: Column) -> Column:
         found = F.transform(F.split(text, "\n"), lambda x: F.array_intersect(vocabulary, F.split(
             F.regexp_replace(F.lower(x), _GAP, " "), " ")))
-        return F.filter(found, lambda x: F.size(x) >= least)
+        return enough(found)
 
     def phrases(text: Column) -> Column:
         return F.struct(_words_in(text).alias("n_words"), F.array_compact(F.array(
-            *[_phrase_places(text, p) for p in PHRASES])).alias("places"))
+            *[_phrase_places(text, p) for p in PHRASES])).alias("places"), windows(text).alias("windows"))
 
     return docs.select("doc_id", F.xxhash64("text").alias("_hash"), bind(spaced(F.col("text")), phrases).alias("_p"),
                        F.coalesce(lines(F.col("text")), F.array().cast("array<array<string>>")).alias("_lines"))
 
 
 def template_matches(lines: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, _hash, label, share`` of each template that a line of a document contains.
+    """``doc_id, _hash, label, share`` of each template that a block of a document contains.
 
-    ``lines`` has ``doc_id, _hash, _line``, the distinct template words of a line. A pair is
+    ``lines`` has ``doc_id, _hash, _line``, the distinct template words of a block. A pair is
     reported through its rarest common word only, so no pair is seen twice.
     """
     spark = lines.sparkSession
@@ -117,11 +140,12 @@ def template_matches(lines: DataFrame, containment: float = CONTAINMENT) -> Data
 def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Phrases, labels and a score for every row of ``docs`` (``doc_id, text``).
 
-    ``score`` is the largest share of a template that a line holds; a phrase counts as wholly held.
+    ``score`` is the largest share of a template that a block holds; a phrase counts as wholly held.
     A text without words, or null, has no labels (empty strings) and score 0.
     """
     base = staged(scanned(docs, containment), "licenses")
-    lines = base.filter(F.size("_lines") > 0).select("doc_id", "_hash", F.explode("_lines").alias("_line"))
+    blocks = F.array_union("_lines", "_p.windows")
+    lines = base.select("doc_id", "_hash", F.explode(blocks).alias("_line"))
     found = (template_matches(lines, containment)
              .groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_own"))
              .agg(F.collect_set("label").alias("_labels"), F.max("share").alias("_share")))
