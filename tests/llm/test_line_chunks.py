@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tests.llm import odd
 from txnrisk.llm import line_chunks
 
 
-def test_chunks_are_whole_lines_and_join_to_the_text(spark):
-    docs = odd.table(spark)
-    for r in docs.select("text", line_chunks.chunks_of(F.col("text")).alias("chunks")).collect():
-        assert (r.chunks and "\n".join(r.chunks)) == r.text
-        if r.text and "\n" in r.text:
-            assert all("\n" in c for c in r.chunks)
+def expected(texts: list[str | None]) -> list[str | None]:
+    """The rule applied to one document after the other."""
+    seen, out = set(), []
+    for text in texts:
+        lines = (text or "").split("\n")
+        full = [i for i, x in enumerate(lines) if x.strip(" \t\n\x0b\f\r")]
+        spans = [*zip(full, full[1:]), *((i, i) for i in full if len(lines[i].split()) > 50)]
+        gone = set()
+        for start, end in spans:
+            passage = "\n".join(lines[start:end + 1])
+            if passage in seen:
+                gone.update(range(start, end + 1))
+            seen.add(passage)
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
+    return out
+
+
+def test_kept_lines_match_a_search_text_by_text(spark):
+    texts = [*odd.TEXTS, *(odd.prose(i % 3, 60 + i) + "\n\n" + odd.prose(i % 4, 90) for i in range(12))]
+    kept = {r.doc_id: r._kept for r in line_chunks.without_repeats(odd.table(spark, texts)).collect()}
+    assert [kept[i] for i in range(len(texts))] == expected(texts)
+
+
+def test_short_shared_passages_are_removed_whole(spark):
+    for lines, width in ((1, 60), (2, 12), (3, 12), (5, 12)):
+        shared = odd.prose(70 + lines, lines * width, width)
+        own = [odd.prose(80 + i, 60) for i in range(4)]
+        docs = odd.table(spark, [f"{own[0]}\n{shared}\n{own[1]}", f"{own[2]}\n{shared}\n{own[3]}"])
+        kept = {r.doc_id: r._kept for r in line_chunks.without_repeats(docs).collect()}
+        assert kept == {0: f"{own[0]}\n{shared}\n{own[1]}", 1: f"{own[2]}\n{own[3]}"}
 
 
 def test_a_shared_passage_is_kept_once(spark):

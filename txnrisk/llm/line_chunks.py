@@ -1,9 +1,9 @@
-"""Line dedup: passages of several lines that occur before are removed.
+"""Line dedup: passages that occur before are removed.
 
-A document is cut into chunks of lines where a hash over two neighbouring lines is smaller
-than the hashes beside it. A cut depends on the lines around it only, so a shared passage gets
-the same cuts wherever it stands, and no two cuts are adjacent, so chunks have two lines or more.
-Chunks are compared byte for byte; of equal ones the first stays, by document id and place.
+A passage is two neighbouring lines with text, and the blank ones between them, or one line of over
+50 words. Longer passages consist of these, so they are found wherever they begin and end. Of equal
+passages the first stays, by document id and place; the lines of all others go. The first
+occurrence of a line is never in a later copy, so every line stays at least once.
 """
 
 from __future__ import annotations
@@ -11,23 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import SPACE_CHARS, bind, documents, staged
+from txnrisk.llm.common import SPACE_CHARS, bind, documents, staged, word_count
 
+#: A single line is a passage if it has more words.
+LONG_LINE = 50
 
-def chunks_of(text: Column) -> Column:
-    """The text in chunks of whole lines; joined by line feeds they are the text again."""
-    def starts(rolled: Column) -> Column:
-        inner = F.sequence(F.lit(2), F.size(rolled) - 2)
-        cuts = F.filter(inner, lambda i: (F.get(rolled, i) < F.get(rolled, i - 1))
-                        & (F.get(rolled, i) < F.get(rolled, i + 1)))
-        return F.concat(F.array(F.lit(0)), F.when(F.size(rolled) < 4, F.array().cast("array<int>")).otherwise(cuts))
 
-    def pieces(lines: Column) -> Column:
-        rolled = F.transform(lines, lambda x, i: F.xxhash64(F.get(lines, i - 1), x))
-        return bind(bind(rolled, starts), lambda at: F.transform(at, lambda s, k: F.array_join(
-            F.slice(lines, s + 1, F.coalesce(F.get(at, k + 1), F.size(lines)) - s), "\n")))
+def passages_of(text: Column) -> Column:
+    """First and last line of each passage, and the SHA-256 digest of its text."""
+    def passages(lines: Column) -> Column:
+        def digested(start: Column, end: Column) -> Column:
+            whole = F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
+            return F.struct(start.alias("start"), end.alias("end"), F.unhex(F.sha2(whole, 256)).alias("digest"))
 
-    return bind(F.split(text, "\n"), pieces)
+        def of_full(full: Column) -> Column:
+            pairs = F.transform(F.slice(full, 2, F.greatest(F.size(full) - 1, F.lit(0))),
+                                lambda end, k: digested(F.get(full, k), end))
+            long = F.filter(full, lambda i: word_count(F.get(lines, i)) > LONG_LINE)
+            return F.concat(pairs, F.transform(long, lambda i: digested(i, i)))
+
+        return bind(F.filter(F.sequence(F.lit(0), F.size(lines) - 1),
+                             lambda i: F.btrim(F.get(lines, i), F.lit(SPACE_CHARS)) != ""), of_full)
+
+    return F.when(text.isNotNull(), bind(F.split(text, "\n"), passages))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -35,34 +41,31 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``_id, _hash, _removed``: numbers of the chunks to remove, for documents that have any.
-
-    Texts are shuffled only to compare them, and equal ones are merged before that.
-    """
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``_id, _hash, _removed``: numbers of the lines to remove, for documents that have any."""
     # id and number as one decimal: its minimum is the first place, and hash aggregation takes it
-    place = F.coalesce(F.col("_id"), F.lit(-1)).cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("_nr")
-    found = (_identified(docs.select("doc_id", "text"))
-             .select("_id", "_hash", F.posexplode(chunks_of(F.col("text"))).alias("_nr", "_chunk"))
-             .filter(F.contains(F.btrim("_chunk", F.lit(SPACE_CHARS)), F.lit("\n")))
-             .withColumn("_place", place))
-    # Grouping compares the chunks' bytes; tasks merge their equal chunks before any text is shuffled.
-    first = found.groupBy("_chunk").agg(F.min("_place").alias("_place"))
-    places = staged(found.select("_id", "_hash", "_nr", "_place"), "line-chunks")
-    later = places.join(first, "_place", "left_anti")
-    return later.groupBy("_id", "_hash").agg(F.collect_set("_nr").alias("_removed"))
+    number = 2 * F.col("end").cast("bigint") + (F.col("start") == F.col("end")).cast("bigint")
+    place = F.coalesce(F.col("_id"), F.lit(-1)).cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)") + number
+    found = staged(_identified(docs.select("doc_id", "text"))
+                   .select("_id", "_hash", F.inline(passages_of(F.col("text"))))
+                   .withColumn("_place", place), "passages")
+    first = found.groupBy("digest").agg(F.min("_place").alias("_place"))
+    later = found.drop("digest").join(first, "_place", "left_anti")
+    return later.groupBy("_id", "_hash").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("_removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Each document as ``_doc``, with ``doc_id``, ``text``, what is ``_kept`` of it and the chunks ``_removed``.
+    """Each document as ``_doc``, with ``doc_id``, ``text``, what is ``_kept`` of it and the lines ``_removed``.
 
-    Null and one-line texts stay as they are. Blank lines alone are never a repeated chunk.
+    Null texts stay as they are. Blank lines alone are never a repeated passage.
     """
-    gone = repeated_chunks(docs).withColumnsRenamed({"_id": "_gone_id", "_hash": "_gone_hash"})
+    gone = repeated_lines(docs).withColumnsRenamed({"_id": "_gone_id", "_hash": "_gone_hash"})
     packed = _identified(docs.select(F.struct("*").alias("_doc"), "doc_id", "text"))
     joined = packed.join(gone, F.col("_id").eqNullSafe(F.col("_gone_id"))
                          & (F.col("_hash") == F.col("_gone_hash")), "left")
-    kept = F.array_join(F.filter(chunks_of(F.col("text")), lambda _, i: ~F.array_contains("_removed", i)), "\n")
+    kept = bind(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get(lines, i)), "\n"))
     return joined.select("_doc", "doc_id", "text", F.when(
         F.col("_removed").isNull(), F.col("text")).otherwise(kept).alias("_kept"), "_removed")
 
@@ -70,9 +73,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def line_report(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text without repeated passages, and how much was taken out."""
     cleaned = without_repeats(documents(spark, base))
+    # removed lines in a row count as one chunk
+    inner = F.array_intersect("_removed", F.transform("_removed", lambda i: i + 1))
     return cleaned.select(
         "doc_id", F.col("_kept").alias("text"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("bigint").alias("removed_chunks"),
+        F.coalesce(F.size("_removed") - F.size(inner), F.lit(0)).cast("bigint").alias("removed_chunks"),
         (F.length("text") - F.length("_kept")).cast("bigint").alias("removed_chars"))
 
 
