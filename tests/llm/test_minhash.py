@@ -63,6 +63,15 @@ def test_edited_copies_of_one_text_are_one_class(spark):
     assert {r.class_id for r in minhash.duplicate_classes(odd.table(spark, copies)).collect()} == {0}
 
 
+def test_a_paragraph_repeated_often_does_not_hide_similar_texts(spark):
+    texts = []
+    for i in range(20):
+        text = odd.prose(400 + i, 240)
+        texts += [text, text + ("\n" + odd.prose(500 + i, 45)) * 40]
+    got = {r.doc_id: r.class_id for r in minhash.duplicate_classes(odd.table(spark, texts)).collect()}
+    assert [got[i] for i in range(40)] == [i - i % 2 for i in range(40)]
+
+
 def test_one_document_of_each_class_stays(spark, texts):
     docs = odd.table(spark, texts)
     kept = minhash.distinct_documents(docs)

@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is a set of runs of five words, weighted by how often they occur. Every run arrives
-again and again, at times that are exponential in its weight and at places that its hash decides;
-a signature notes who came first at each place. Two documents agree at a place with the
-probability Jaccard similarity of their weighted sets. Arrivals after all places are taken don't
+A document is a set of runs of five words, however often they occur. Every run arrives again and
+again, at times that are exponential in its weight and at places that its hash decides; a signature
+notes who came first at each place. All runs weigh the same, so two documents agree at a place with
+the probability that is the Jaccard similarity of their sets. Arrivals after all places are taken don't
 matter, so they are not drawn.
 
 Documents that agree in a whole band of places are candidates. Candidates are compared exactly, by
@@ -91,8 +91,8 @@ def sketched(docs: DataFrame) -> DataFrame:
     """``id, same, bands, runs`` of rows ``id, text``: digest of the text, a hash per band, and its runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            runs, times, ends = shingles(batch.column("text"))
-            signed = signatures(runs, 1 + np.log(times), ends, BANDS * PLACES).reshape(-1, BANDS, PLACES)
+            runs, _, ends = shingles(batch.column("text"))
+            signed = signatures(runs, np.ones(len(runs)), ends, BANDS * PLACES).reshape(-1, BANDS, PLACES)
             band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), signed.shape[:2])
             for k in range(PLACES):
                 band = mixed(band * np.uint64(0x9E3779B97F4A7C15) + signed[:, :, k])
