@@ -89,6 +89,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of ``length`` words of each text as sorted 64-bit hashes, how often each occurs,
+    and where each text's runs begin. Shorter texts are one run; texts without words have none."""
+    words, codes, ends = encoded_words(texts)
+    hashed = mixed(stable_hash(words))[codes] if len(words) else np.zeros(1, np.uint64)
+    count = np.diff(ends)
+    runs = np.where(count == 0, 0, np.maximum(count - length + 1, 1))
+    text = np.repeat(np.arange(len(count)), runs)
+    first = ends[:-1][text] + np.arange(len(text)) - (np.cumsum(runs) - runs)[text]
+    value = np.zeros(len(text), np.uint64)
+    for k in range(length):
+        inside = first + k < ends[1:][text]
+        next_word = np.where(inside, hashed[np.minimum(first + k, len(hashed) - 1)], np.uint64(k))
+        value = mixed(value * np.uint64(0x9E3779B97F4A7C15) + next_word)
+    order = np.lexsort((value, text))
+    value, text = value[order], text[order]
+    new = np.ones(len(value), bool)
+    new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(new)
+    return value[at], np.diff(np.append(at, len(value))), np.searchsorted(text[at], np.arange(len(count) + 1))
+
+
 def byte_letters() -> dict[str, int]:
     """Vocabulary files write printable Latin-1 bytes as themselves and the others from U+0100 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

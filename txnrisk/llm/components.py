@@ -19,6 +19,13 @@ def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").union(own)
 
 
+def _content(links: DataFrame) -> tuple:
+    """Row count and a sum of hashes: equal for two tables that hold the same distinct links."""
+    # 40 bits of each hash, so that the sum cannot overflow
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(F.xxhash64("u", "v"), 24).cast("decimal(38,0)"))
+                           ).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``u, v``); a component is named by its least node.
 
@@ -27,12 +34,14 @@ def components(links: DataFrame) -> DataFrame:
     """
     stars = staged(links.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                    .distinct(), "components")
-    while True:
+    before = _content(stars)
+    while before[0]:
         both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _towards_least(both, larger_only=True).filter("u != v").distinct()
-        after = staged(_towards_least(large, larger_only=False).distinct(), "components")
-        if not after.exceptAll(stars).head(1) and not stars.exceptAll(after).head(1):
+        large = _towards_least(both, larger_only=True)
+        stars = staged(_towards_least(large, larger_only=False).distinct(), "components")
+        after = _content(stars)
+        if after == before:
             break
-        stars = after
+        before = after
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         stars.select(F.col("v"), F.col("v")).distinct())
