@@ -82,6 +82,13 @@ def test_one_document_of_each_class_stays(spark, texts):
     assert minhash.duplicate_classes(odd.table(spark)).count() == len(odd.TEXTS) + 1
 
 
+def test_documents_without_or_with_one_id_are_told_apart_by_text(spark):
+    a, b, c = (odd.prose(700 + i, 80) for i in range(3))
+    rows = [(None, a), (None, a), (None, b), (4, b), (4, c), (4, c), (5, c), (None, None), (6, "")]
+    kept = minhash.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(None, a), (4, b), (4, c), (6, "")], key=repr)
+
+
 def test_signatures_estimate_weighted_similarity():
     runs = np.concatenate([np.arange(100), np.arange(50, 150)]).astype(np.uint64)
     weights = np.concatenate([np.full(100, 1.0), np.full(100, 4.0)])  # the scale of a set doesn't matter

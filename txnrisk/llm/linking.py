@@ -7,11 +7,22 @@ only these become rows, and each is compared once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.common import chunks, mixed, word_runs
+from txnrisk.llm.components import components
+
+#: Keys by which similar sets meet inside tasks: two sets agree in one with a chance of their similarity.
+KEYS = 3
+#: Parts of the hash range whose tokens are counted.
+PARTS = 16
+
 #: A block has about this many sets and tokens at most. Some sets of a key are in all of its blocks.
 BLOCK_SETS, BLOCK_TOKENS, IN_ALL = 1000, 2_000_000, 16
 #: Tokens whose columns are multiplied at once.
@@ -20,6 +31,42 @@ COLUMNS = 2048
 POSTINGS = 5000
 
 
+def lists(ends: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(ends.astype(np.int32), values)
+
+
+def set_names(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set of runs; 0 for empty ones."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(runs + np.uint64(1)))])
+    return mixed(total[ends[1:]] - total[ends[:-1]]).view(np.int64)
+
+
+def whole_sets(docs: DataFrame, words: int, lower: bool = False) -> DataFrame:
+    """``id, tokens, keys, spread`` of each ``text`` with words, as the functions below take them.
+
+    Tokens are hashes of runs of ``words`` words; ``id`` is a hash of the set. Keys are the runs that come
+    first in several random orders.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            texts = batch.column("text")
+            runs, _, ends = word_runs(pc.ascii_lower(texts) if lower else texts, words)
+            if not len(runs):
+                continue
+            count, starts = len(texts), np.minimum(ends[:-1], len(runs) - 1)
+            keys = np.stack([np.minimum.reduceat(mixed(runs ^ np.uint64(k + 1)), starts) for k in range(KEYS)], 1)
+            text = np.repeat(np.arange(count), np.diff(ends))
+            part = (mixed(runs) >> np.uint64(32)).astype(np.int64) % PARTS
+            spread = np.bincount(text * PARTS + part, minlength=count * PARTS).astype(np.int32)
+            yield pa.record_batch({
+                "id": set_names(runs, ends), "tokens": lists(ends, runs.view(np.int64)),
+                "keys": lists(np.arange(count + 1) * KEYS, keys.reshape(-1).view(np.int64)),
+                "spread": lists(np.arange(count + 1) * PARTS, spread)}).filter(pa.array(np.diff(ends) > 0))
+
+    return docs.select("text").mapInArrow(
+        run, "id bigint, tokens array<bigint>, keys array<bigint>, spread array<int>")
+
+
 def block_links(sizes: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarray:
     """The first set that each set of a block is connected with, by links of the given Jaccard similarity.
 
@@ -119,3 +166,12 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (pairs.join(left, "u").join(right, "v")
             .filter((100 * most >= percent * (size - most)) & (100 * common >= percent * (size - common)))
             .select("u", "v"))
+
+
+def least_members(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """``set, component, component_id`` of ``doc_id, set``: a component of links ``u, v`` and its least document."""
+    sets = (docs.groupBy("set").agg(F.min("doc_id").alias("least"))
+            .join(components(links), F.col("set") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "set")))
+    named = sets.groupBy("component").agg(F.min("least").alias("component_id"))
+    return sets.select("set", "component").join(named, "component").select("set", "component", "component_id")

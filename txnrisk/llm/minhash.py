@@ -1,17 +1,14 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is a set of runs of five words, however often they occur. Every run arrives again and
-again, at times that are exponential in its weight and at places that its hash decides; a signature
-notes who came first at each place. All runs weigh the same, so two documents agree at a place with
-the probability that is the Jaccard similarity of their sets. Arrivals after all places are taken don't
-matter, so they are not drawn.
-
-Documents that agree in a whole band of places are candidates. Candidates are compared exactly, by
-the runs they share; similar ones are linked, and linked ones form a class. Most links are found by
-comparing each document with the first and the last one of its band, and then with the one that has
-the fewest runs of its own. Documents that still share a band with another class are compared with
-all documents that they can be similar to: those that share one of their rarest runs. Equal texts
-are merged before all this.
+A document is a set of runs of five words. Every run arrives again and again, at times that are
+exponential in its weight and at places that its hash decides; a signature notes who came first at each
+place. Two documents agree at a place with the probability that is their weighted Jaccard similarity.
+Arrivals after all places are taken don't matter, so they are not drawn. Runs that a text repeats weigh a
+little more, but never so much that documents which share 0.8 of their runs miss each other.
+
+Documents that agree in a whole band of places are candidates. Candidates are compared exactly, by the
+runs they share; similar ones are linked, and linked ones form a class. Members of large classes don't
+become pairs: ``txnrisk.llm.linking`` connects them inside tasks.
 """
 
 from __future__ import annotations
@@ -23,34 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import chunks, documents, encoded_words, mixed, stable_hash, staged
-from txnrisk.llm.components import components
+from txnrisk.llm.common import chunks, documents, mixed, staged, word_runs
+from txnrisk.llm.linking import connected, least_members, lists, set_names, unconnected_pairs, verified, whole_sets
 
-WORDS = 5
-SIMILAR = 0.8
+WORDS, PERCENT = 5, 80
 #: At similarity 0.8, two documents agree in none of 32 bands of 6 places once in 16,000 pairs.
 BANDS, PLACES = 32, 6
-
-
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs of five words of each text as 32-bit hashes, how often each occurs, and
-    where each text's runs begin. Shorter texts are one run; texts without words have none."""
-    words, codes, ends = encoded_words(texts)
-    hashed = mixed(stable_hash(words))[codes] if len(words) else np.zeros(0, np.uint64)
-    count = np.diff(ends)
-    runs = np.where(count == 0, 0, np.maximum(count - WORDS + 1, 1))
-    text = np.repeat(np.arange(len(count)), runs)
-    first = ends[:-1][text] + np.arange(len(text)) - (np.cumsum(runs) - runs)[text]
-    value = np.zeros(len(text), np.uint64)
-    for k in range(WORDS):
-        inside = first + k < ends[1:][text]
-        next_word = hashed[np.minimum(first + k, max(len(hashed) - 1, 0))] if len(hashed) else value
-        value = mixed(value * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, next_word, np.uint64(k)))
-    keyed = np.sort((text.astype(np.uint64) << np.uint64(32)) | (value >> np.uint64(32)))
-    new = np.flatnonzero(np.concatenate([[True], keyed[1:] != keyed[:-1]])) if len(keyed) else np.zeros(0, int)
-    times = np.diff(np.append(new, len(keyed)))
-    owner = (keyed[new] >> np.uint64(32)).astype(np.int64)
-    return (keyed[new] & np.uint64(0xFFFFFFFF)), times, np.searchsorted(owner, np.arange(len(count) + 1))
+#: A run that occurs n times weighs 1 + ln(n) / DAMPING, less than 1.5 up to n = 2,900. Documents that share 0.8
+#: of their runs then have a weighted similarity of 0.72 at least, and miss each other once in 150 pairs at worst.
+DAMPING = 16
 
 
 def signatures(runs: np.ndarray, weights: np.ndarray, ends: np.ndarray, places: int) -> np.ndarray:
@@ -69,7 +47,7 @@ def signatures(runs: np.ndarray, weights: np.ndarray, ends: np.ndarray, places:
         text = np.repeat(np.arange(len(open_texts)), size)
         own = np.repeat(ends[open_texts] - (np.cumsum(size) - size), size) + np.arange(len(text))
         state, rate, time = mixed(runs[own] + np.uint64(1)), weights[own], np.zeros(len(own))
-        until, run = (places * span / total[open_texts])[text], runs[own]
+        until, run = (places * span / total[open_texts])[text], runs[own] & np.uint64(0xFFFFFFFF)
         first = np.full(len(open_texts) * places, free, np.uint64)
         while len(text):
             state = mixed(state + np.uint64(0x9E3779B97F4A7C15))
@@ -88,112 +66,44 @@ def signatures(runs: np.ndarray, weights: np.ndarray, ends: np.ndarray, places:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``id, same, bands, runs`` of rows ``id, text``: digest of the text, a hash per band, and its runs."""
+    """``doc_id, same, set, bands`` of rows ``doc_id, text``: hashes of the text, the set of runs and each band.
+
+    Texts without words have no bands, and a hash of the text instead; null is like an empty text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            runs, _, ends = shingles(batch.column("text"))
-            signed = signatures(runs, np.ones(len(runs)), ends, BANDS * PLACES).reshape(-1, BANDS, PLACES)
+            runs, times, ends = word_runs(batch.column("text"), WORDS)
+            signed = signatures(runs, 1 + np.log(times) / DAMPING, ends, BANDS * PLACES).reshape(-1, BANDS, PLACES)
             band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), signed.shape[:2])
             for k in range(PLACES):
                 band = mixed(band * np.uint64(0x9E3779B97F4A7C15) + signed[:, :, k])
             some = np.diff(ends) > 0
-            at = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
             yield pa.record_batch({
-                "id": batch.column("id"), "same": batch.column("same"),
-                "bands": pa.ListArray.from_arrays(at, band[some].reshape(-1).view(np.int64)),
-                "runs": pa.ListArray.from_arrays(ends.astype(np.int32), runs.astype(np.uint32).view(np.int32))})
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("same"), "text").mapInArrow(
-        run, f"id {kind}, same string, bands array<bigint>, runs array<int>")
-
-
-def verified(tried: DataFrame, runs: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs ``u, v`` that have at least the given Jaccard similarity."""
-    left = runs.select(F.col("id").alias("u"), F.col("runs").alias("_u"))
-    right = runs.select(F.col("id").alias("v"), F.col("runs").alias("_v"))
-    common = F.size(F.array_intersect("_u", "_v"))
-    return (tried.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-            .join(right, "v").join(left, "u")
-            .filter(common >= least * (F.size("_u") + F.size("_v") - common)).select("u", "v"))
+                "doc_id": batch.column("doc_id"), "same": batch.column("same"),
+                "set": np.where(some, set_names(runs, ends), batch.column("same").to_numpy()),
+                "bands": lists(np.concatenate([[0], np.cumsum(some * BANDS)]), band[some].reshape(-1).view(np.int64))})
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"), "text").mapInArrow(
+        run, f"doc_id {kind}, same bigint, set bigint, bands array<bigint>")
 
-def pairs_with_ends(banded: DataFrame) -> DataFrame:
-    """Each document of ``id, band`` with the first and the last one of its band."""
-    ends = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    return (banded.join(ends, "band")
-            .select(F.col("id").alias("u"), F.explode(F.array("low", "high")).alias("v")).filter("u != v"))
-
-
-def in_open_bands(banded: DataFrame) -> DataFrame:
-    """Rows of ``id, class, band`` whose band holds more than one class."""
-    mixed_bands = banded.groupBy("band").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).filter("_a < _b")
-    return banded.join(mixed_bands, "band", "left_semi")
-
-
-def rarest_runs(docs: DataFrame, least: float) -> DataFrame:
-    """``id, size, own, rarest`` of documents ``id, same, runs``; those that share no run are left out.
-
-    ``own`` is the number of runs that no other document has. All runs are sorted by the same order,
-    own ones first, so similar documents have at least one of their ``rarest`` runs in common.
-    """
-    single = docs.select("id", F.xxhash64("same").alias("_text"), F.size("runs").alias("size"),
-                         F.explode("runs").alias("run"))
-    shared = single.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    length = F.col("size") - F.ceil(least * F.col("size")) + 1 - F.col("own")
-    return (single.join(shared, "run").groupBy("id", "_text", "size")
-            .agg(F.sort_array(F.collect_set(F.struct("n", "run"))).alias("_order"))
-            .withColumn("own", F.col("size") - F.size("_order"))
-            .select("id", "size", "own", F.transform(F.slice(
-                "_order", F.lit(1), F.greatest(length, F.lit(0)).cast("int")), lambda x: x["run"]).alias("rarest")))
-
-
-def pairs_with_centre(banded: DataFrame, rare: DataFrame) -> DataFrame:
-    """Each document of ``id, class, band`` with the one of its band that has the fewest runs of its own."""
-    centre = (banded.join(rare.select("id", (F.col("own") / F.col("size")).alias("own")), "id").groupBy("band")
-              .agg(F.min(F.struct("own", "id", "class")).alias("_c")))
-    return (banded.join(centre, "band").filter(F.col("class") != F.col("_c.class"))
-            .select(F.col("id").alias("u"), F.col("_c.id").alias("v")))
-
-
-def pairs_between_classes(rare: DataFrame, least: float) -> DataFrame:
-    """All pairs of different classes that can be similar, of ``id, class, size, own, rarest``."""
-    single = (rare.select("id", "class", "size", "own", F.posexplode("rarest").alias("_nr", "run"))
-              .select("id", "class", "size", (F.col("own") + F.col("_nr")).alias("at"), "run"))
-    # one document of a pair is outside the largest class, so that class is never paired with itself
-    largest = (single.groupBy("run").agg(F.mode("class").alias("_largest"), F.min("class").alias("_a"),
-                                         F.max("class").alias("_b")).filter("_a < _b").select("run", "_largest"))
-    some = single.join(largest, "run")
-    a, b = some.filter("class != _largest").alias("a"), some.alias("b")
-    # what two documents share from their first common run on
-    possible = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class"))
-                   & (possible >= least * (F.col("a.size") + F.col("b.size") - possible)))
-            .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
-
-
-def similar_classes(bands: DataFrame, docs: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """``id, class`` of the documents that are similar to others; a class is named by its least id.
-
-    ``bands`` has ``id, bands`` of the documents to compare, ``docs`` has ``id, same, runs`` of those at least.
-    """
-    def classed(banded: DataFrame, links: DataFrame) -> DataFrame:
-        named = components(links).select(F.col("node").alias("id"), "component")
-        return (banded.join(named, "id", "left")
-                .select("id", F.coalesce("component", "id").alias("class"), "band"))
-
-    banded = bands.select("id", F.col("id").alias("class"), F.explode("bands").alias("band"))
-    still = staged(in_open_bands(banded), "open-bands")
-    near = staged(docs.join(still.select("id").distinct(), "id", "left_semi"), "candidates")
-    links = staged(verified(pairs_with_ends(still), near, least), "links")
 
-    still = staged(in_open_bands(classed(still, links)), "open-bands")
-    rare = staged(rarest_runs(near.join(still.select("id").distinct(), "id", "left_semi"), least), "rarest-runs")
-    links = links.union(staged(verified(pairs_with_centre(still, rare), near, least), "links"))
+def _classified(docs: DataFrame) -> DataFrame:
+    """``doc_id, same, component, component_id`` of every row; ``same`` is a hash of the text."""
+    every = staged(sketched(docs), "minhash")
+    found = every.select(F.explode("bands").alias("post"), F.col("set").alias("id"))
+    shared = found.groupBy("post").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).filter("_a < _b")
+    posts = staged(found.join(shared.select("post"), "post").distinct(), "shared-bands")
 
-    still = in_open_bands(classed(still, links)).select("id", "class").distinct()
-    links = links.union(staged(verified(pairs_between_classes(rare.join(still, "id"), least), near, least), "links"))
-    return components(links).select(F.col("node").alias("id"), F.col("component").alias("class"))
+    # one document of each set is enough
+    first = (every.groupBy("set").agg(F.min("doc_id").alias("_first"))
+             .join(posts.select(F.col("id").alias("set")).distinct(), "set"))
+    sets = staged(whole_sets(docs.select("doc_id", "text").join(
+        first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi"), WORDS), "whole-sets")
+    names = staged(connected(sets, PERCENT), "connected")
+    links = names.select(F.col("id").alias("u"), F.col("name").alias("v")).union(
+        verified(unconnected_pairs(posts, names), sets, PERCENT))
+    return every.select("doc_id", "same", "set").join(least_members(every, links), "set").drop("set")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -201,15 +111,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     A class is named by its least document id. Equal texts are in one class, null and empty
     ones too. Texts of white space only are alike only if they are equal. Different texts under
-    one id may each link their classes.
+    one id may be in different classes.
     """
-    every = staged(sketched(docs.select(F.col("doc_id").alias("id"), "text")), "minhash")
-    texts = every.groupBy("same").agg(F.min("id").alias("first"))
-    one_each = every.select("id", "same", "bands").join(texts.withColumnRenamed("first", "id"), ["id", "same"])
-    classes = similar_classes(one_each, every.select("id", "same", "runs"))
-    named = (texts.join(classes, F.col("first") == F.col("id"), "left")
-             .select("same", F.coalesce("class", "first").alias("class_id")))
-    return every.select(F.col("id").alias("doc_id"), "same").join(named, "same").select("doc_id", "class_id")
+    return _classified(docs).select("doc_id", F.col("component_id").alias("class_id"))
 
 
 def class_report(spark: SparkSession, base: str) -> DataFrame:
@@ -220,10 +124,12 @@ def class_report(spark: SparkSession, base: str) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the least id, columns unchanged.
 
-    Of rows with the same id, one stays.
+    Of rows that are alike in id and text, one stays. A document without an id stays only if no other of its
+    class has one.
     """
-    kept = (duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .select(F.col("class_id").alias("_kept")).distinct())
-    packed = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_own"))
-    return (packed.join(kept, F.col("_own").eqNullSafe(F.col("_kept")))
-            .dropDuplicates(["_own"]).select("_doc.*"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("same"))).alias("_kept")
+    kept = _classified(docs).groupBy("component").agg(least).select("_kept.doc_id", "_kept.same").toDF("_kept", "_text")
+    packed = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_own"),
+                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("_same"))
+    return (packed.join(kept, F.col("_own").eqNullSafe(F.col("_kept")) & (F.col("_same") == F.col("_text")))
+            .dropDuplicates(["_own", "_same"]).select("_doc.*"))

@@ -20,34 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import chunks, documents, mixed, staged, word_runs
-from txnrisk.llm.components import components
-from txnrisk.llm.linking import connected, unconnected_pairs, verified
+from txnrisk.llm.common import chunks, documents, staged, word_runs
+from txnrisk.llm.linking import (connected, least_members, lists, set_names, unconnected_pairs, verified,
+                                 whole_sets)
 
 WORDS, PERCENT = 4, 85
 #: Runs with a hash below this are counted over all documents. The share has to be above 1 - PERCENT / 100.
 COUNTED = np.uint64(1 << 62)
-#: Keys by which near copies meet inside tasks: two sets agree in one with a chance of their similarity.
-KEYS = 3
-#: Parts of the hash range of the suffix filter.
-PARTS = 16
-
-
-def lists(ends: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(ends.astype(np.int32), values)
-
-
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
-
-
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple]:
-    for batch in chunks(batches):
-        runs, _, ends = word_runs(pc.ascii_lower(batch.column("text")), words)
-        starts, some = np.minimum(ends[:-1], max(len(runs) - 1, 0)), np.diff(ends) > 0
-        padded = runs if len(runs) else np.zeros(1, np.uint64)
-        named = np.where(some, np.add.reduceat(mixed(padded + np.uint64(1)), starts), np.uint64(0))
-        yield batch, runs, ends, starts, some, named
 
 
 def counted_runs(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -58,7 +37,8 @@ def counted_runs(docs: DataFrame, words: int, percent: int) -> DataFrame:
     if there are too few of them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, runs, ends, _, _, named in _sets(batches, words):
+        for batch in chunks(batches):
+            runs, _, ends = word_runs(pc.ascii_lower(batch.column("text")), words)
             size = np.diff(ends)
             spare = size - (percent * size + 99) // 100
             text = np.repeat(np.arange(len(size)), size)
@@ -69,9 +49,9 @@ def counted_runs(docs: DataFrame, words: int, percent: int) -> DataFrame:
             here = place < few[text]
             rest = ~here & (place <= spare[text])
             def part(chosen: np.ndarray) -> pa.ListArray:
-                return lists(np.concatenate([[0], np.cumsum(chosen)])[ends], _signed(runs[chosen]))
+                return lists(np.concatenate([[0], np.cumsum(chosen)])[ends], runs[chosen].view(np.int64))
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "set": _signed(named), "size": size.astype(np.int32),
+                "doc_id": batch.column("doc_id"), "set": set_names(runs, ends), "size": size.astype(np.int32),
                 "spare": spare.astype(np.int32), "counted": part(here), "rest": part(rest)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -79,25 +59,6 @@ def counted_runs(docs: DataFrame, words: int, percent: int) -> DataFrame:
         run, f"doc_id {kind}, set bigint, size int, spare int, counted array<bigint>, rest array<bigint>")
 
 
-def whole_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``id, tokens, keys, spread`` of ``text``: all runs, least hashes under several orders, counts by part."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, runs, ends, starts, some, named in _sets(batches, words):
-            count = len(some)
-            keys = np.stack([np.minimum.reduceat(mixed(runs ^ np.uint64(k + 1)), starts) for k in range(KEYS)], 1
-                            ) if len(runs) else np.zeros((count, KEYS), np.uint64)
-            text = np.repeat(np.arange(count), np.diff(ends))
-            part = (mixed(runs) >> np.uint64(32)).astype(np.int64) % PARTS
-            spread = np.bincount(text * PARTS + part, minlength=count * PARTS).astype(np.int32)
-            yield pa.record_batch({
-                "id": _signed(named), "tokens": lists(ends, _signed(runs)),
-                "keys": lists(np.arange(count + 1) * KEYS, _signed(keys.reshape(-1))),
-                "spread": lists(np.arange(count + 1) * PARTS, spread)}).filter(pa.array(some))
-
-    return docs.select("text").mapInArrow(
-        run, "id bigint, tokens array<bigint>, keys array<bigint>, spread array<int>")
-
-
 def prefixes(every: DataFrame) -> DataFrame:
     """``id, doc_id, size, post, place``: the runs that a set can meet similar ones by, with their places.
 
@@ -132,7 +93,7 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     able = staged(prefixes(every), "prefixes")
     chosen = able.select(F.col("doc_id").alias("_chosen"))
     sets = staged(whole_sets(docs.select("doc_id", "text").join(
-        chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words), "whole-sets")
+        chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True), "whole-sets")
     names = staged(connected(sets, percent), "connected")
 
     a, b = (F.col(f"{x}.size") for x in "ab")
@@ -141,11 +102,7 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     pairs = unconnected_pairs(able.select("id", "size", F.inline("posts")), names, possible)
     links = names.select(F.col("id").alias("u"), F.col("name").alias("v")).union(verified(pairs, sets, percent))
 
-    named = components(links)
-    least = (every.filter("size > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
-             .join(named, F.col("set") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set")))
-    first = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = least.select("set", "component").join(first, "component").select("set", "component_id")
+    classes = least_members(every.filter("size > 0"), links)
     joined = every.select("doc_id", "size", F.when(F.col("size") > 0, F.col("set")).alias("set")).join(classes, "set", "left")
     return joined.select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.when(
         F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
