@@ -1,8 +1,8 @@
 """Links between similar sets, without comparing all pairs of a large group.
 
-Sets that agree in a key are compared inside tasks, a bounded block at a time, and each learns the
-name of a set that it is connected with. What remains are pairs that share a posting but no such name:
-only these become rows, and each is compared once.
+Sets that agree in a key are compared inside tasks, a bounded block at a time, which connects most of
+them. What remains are pairs that share a posting, but neither a component nor a block: only these become
+rows, and each is compared once.
 """
 
 from __future__ import annotations
@@ -99,45 +99,51 @@ def block_links(sizes: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarr
         first = least
 
 
-def connected(sets: DataFrame, percent: int) -> DataFrame:
-    """``id, name`` of rows ``id, tokens, keys``: ids that sets are connected with, at most one for each key.
+def blocks(sets: DataFrame) -> DataFrame:
+    """``id, place, key, part, leads, parts`` of sets that agree with others in a key; the first three name a block.
 
-    Keys stand by their place in ``keys``. A key that many sets have is dealt into blocks; the same few
-    sets are in all of them and give their names first, so blocks agree on names.
+    Keys stand by their place in ``keys``. A key that many sets have is dealt into blocks.
     """
     dealt = sets.select("id", F.size("tokens").alias("size"), F.posexplode("keys").alias("place", "key"))
     many = (dealt.groupBy("place", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("all"))
             .filter("n > 1").withColumn("parts", F.ceil(F.greatest(
                 F.col("n") / BLOCK_SETS, F.least(F.col("all") / BLOCK_TOKENS, F.col("n") / 2))).cast("int")))
-    leads = (F.col("parts") > 1) & (F.pmod(F.xxhash64("id", "place"), F.col("n")) < IN_ALL)
-    placed = (dealt.join(many, ["place", "key"]).withColumn("leads", leads)
-              .select("id", "place", "key", "leads", F.explode(
-                  F.when(F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1))
-                  .otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")))).alias("part")))
+    return dealt.join(many, ["place", "key"]).select(
+        "id", "place", "key", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
+        ((F.col("parts") > 1) & (F.pmod(F.xxhash64("id", "place"), F.col("n")) < IN_ALL)).alias("leads"), "parts")
+
+
+def connected(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links ``u, v`` that connect all sets of a block that similarity connects.
+
+    A few sets of each key are in all of its blocks, so blocks are connected with each other.
+    """
+    every = placed.select("id", "place", "key", "leads", F.explode(F.when(
+        F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))).alias("part"))
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks().sort_by([("leads", "descending"), ("id", "ascending")])
-        lists = block.column("tokens").combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        held = block.column("tokens").combine_chunks()
+        held = held.chunk(0) if isinstance(held, pa.ChunkedArray) else held
         ids = block.column("id").to_numpy()
-        name = ids[block_links(np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(), percent)]
-        other = name != ids
-        return pa.table({"id": ids[other], "name": name[other]})
+        first = ids[block_links(np.diff(held.offsets.to_numpy()), held.flatten().to_numpy(), percent)]
+        other = first != ids
+        return pa.table({"u": ids[other], "v": first[other]})
 
-    return (placed.join(sets.select("id", "tokens"), "id").groupBy("place", "key", "part")
-            .applyInArrow(compare, "id bigint, name bigint").distinct())
+    return (every.join(sets.select("id", "tokens"), "id").groupBy("place", "key", "part")
+            .applyInArrow(compare, "u bigint, v bigint").distinct())
 
 
-def unconnected_pairs(posts: DataFrame, names: DataFrame, possible: Column | None = None) -> DataFrame:
-    """Pairs ``u, v`` of ``id``s that share a ``post`` but no name, once each.
+def unconnected_pairs(posts: DataFrame, links: DataFrame, placed: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Pairs ``u, v`` of ``id``s that share a ``post``, but neither a component of ``links`` nor a block, once each.
 
-    ``possible`` may compare columns of ``a`` and ``b``, the two rows of a pair. Sets under the most
-    common name of a post are never paired with each other, and its holders are met a part at a time.
+    ``possible`` may compare columns of ``a`` and ``b``, the two rows of a pair. Sets of the most common
+    component of a post are never paired with each other, and its holders are met a part at a time.
     """
-    named = names.groupBy("id").agg(F.collect_set("name").alias("names"))  # one name for each key at most
-    own = F.array(F.col("id"))
-    every = (posts.join(named, "id", "left")
-             .withColumn("names", F.coalesce(F.array_union("names", own), own)).withColumn("name", F.array_min("names")))
+    named = components(links).select(F.col("node").alias("id"), F.col("component").alias("name"))
+    met = placed.groupBy("id").agg(F.collect_set(F.xxhash64("place", "key", "part")).alias("met"))  # one for each key
+    every = (posts.join(named, "id", "left").join(met, "id", "left")
+             .withColumns({"name": F.coalesce("name", "id"), "met": F.coalesce("met", F.array().cast("array<bigint>"))}))
     common = (every.groupBy("post", "name").agg(F.count(F.lit(1)).alias("n")).groupBy("post")
               .agg(F.max_by("name", F.struct("n", "name")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"))
               .filter("k > 1").select("post", "top", F.ceil(F.col("n") / POSTINGS).cast("int").alias("parts")))
@@ -145,10 +151,11 @@ def unconnected_pairs(posts: DataFrame, names: DataFrame, possible: Column | Non
     a = some.filter("name != top").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("a")
     b = some.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).alias("b")
     once = (F.col("b.name") == F.col("b.top")) | (F.col("a.id") < F.col("b.id"))
-    meets = (F.col("a.post") == F.col("b.post")) & (F.col("a.part") == F.col("b.part")) & once
+    meets = ((F.col("a.post") == F.col("b.post")) & (F.col("a.part") == F.col("b.part"))
+             & (F.col("a.name") != F.col("b.name")) & once)
     if possible is not None:
         meets = meets & possible
-    return (a.join(b, meets & ~F.arrays_overlap("a.names", "b.names"))
+    return (a.join(b, meets & ~F.arrays_overlap("a.met", "b.met"))
             .select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")).distinct())
 
 

@@ -1,11 +1,11 @@
 """Documents that share most of their four-word runs, found by an exact set-similarity join.
 
-Runs have one order for all documents: first those of a fixed quarter of all hash values, rare ones
-before frequent ones, then the others by their hash. Two sets that are similar enough have their first
-common run among the first few of both (prefix filter). Runs that no other set has need not be looked
-up, and a set with too many of them has no partner at all. Pairs that meet are sifted by their sizes
-(length filter), by what is left of both after the common run (positional filter), and by how their
-runs spread over parts of the hash range (suffix filter), and then compared once.
+A set with too many runs of its own has no partner. That shows already in a fixed quarter of all hash
+values, so only runs in there are counted over all documents. The sets that are left order all their runs,
+rare ones before frequent ones. Two sets that are similar enough have their first common run among the
+first few of both (prefix filter). Pairs that meet are sifted by their sizes (length filter), by what is
+left of both after the common run (positional filter), and by how their runs spread over parts of the hash
+range (suffix filter), and then compared once.
 
 Near copies in large groups don't become pairs; ``txnrisk.llm.linking`` connects them inside tasks.
 """
@@ -17,11 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import chunks, documents, staged, word_runs
-from txnrisk.llm.linking import (connected, least_members, lists, set_names, unconnected_pairs, verified,
+from txnrisk.llm.linking import (blocks, connected, least_members, lists, set_names, unconnected_pairs, verified,
                                  whole_sets)
 
 WORDS, PERCENT = 4, 85
@@ -29,56 +29,51 @@ WORDS, PERCENT = 4, 85
 COUNTED = np.uint64(1 << 62)
 
 
-def counted_runs(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, set, size, spare, counted, rest`` of ``doc_id, text``.
+def counted_runs(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, set, size, counted`` of ``doc_id, text``.
 
-    ``set`` is a hash of the whole set, ``spare`` is how many of its runs a similar set can lack,
-    ``counted`` has those that are counted over all documents, and ``rest`` has the first of the others
-    if there are too few of them.
+    ``set`` is a hash of the whole set of runs, ``counted`` has those that are counted over all documents.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             runs, _, ends = word_runs(pc.ascii_lower(batch.column("text")), words)
-            size = np.diff(ends)
-            spare = size - (percent * size + 99) // 100
-            text = np.repeat(np.arange(len(size)), size)
-            # runs of a text are sorted by hash, so counted ones come first
-            upto = np.concatenate([[0], np.cumsum(runs < COUNTED)])
-            few = upto[ends[1:]] - upto[ends[:-1]]
-            place = np.arange(len(runs)) - ends[:-1][text]
-            here = place < few[text]
-            rest = ~here & (place <= spare[text])
-            def part(chosen: np.ndarray) -> pa.ListArray:
-                return lists(np.concatenate([[0], np.cumsum(chosen)])[ends], runs[chosen].view(np.int64))
+            here = runs < COUNTED
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "set": set_names(runs, ends), "size": size.astype(np.int32),
-                "spare": spare.astype(np.int32), "counted": part(here), "rest": part(rest)})
+                "doc_id": batch.column("doc_id"), "set": set_names(runs, ends), "size": np.diff(ends).astype(np.int32),
+                "counted": lists(np.concatenate([[0], np.cumsum(here)])[ends], runs[here].view(np.int64))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, set bigint, size int, spare int, counted array<bigint>, rest array<bigint>")
+        run, f"doc_id {kind}, set bigint, size int, counted array<bigint>")
 
 
-def prefixes(every: DataFrame) -> DataFrame:
-    """``id, doc_id, size, post, place``: the runs that a set can meet similar ones by, with their places.
+def spare(size: Column, percent: int) -> Column:
+    """How many runs of a set can lack in one that is similar enough."""
+    return size - F.ceil(percent * size / 100)
+
+
+def with_partners(every: DataFrame, percent: int) -> DataFrame:
+    """``set, doc_id`` of the sets that can have a similar one, each with its least document."""
+    found = every.select("set", F.explode("counted").alias("run"))
+    shared = found.groupBy("run").agg(F.min("set").alias("_a"), F.max("set").alias("_b")).filter("_a < _b").select("run")
+    # copies of a document count its runs again
+    known = found.join(shared, "run").groupBy("set").agg(F.count(F.lit(1)).alias("shared"))
+    one = every.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+                                   F.first("size").alias("size"), F.first(F.size("counted")).alias("counted"))
+    own = F.col("counted") - F.coalesce("shared", F.lit(0)) / F.col("copies")
+    return one.join(known, "set", "left").filter(own <= spare(F.col("size"), percent)).select("set", "doc_id")
 
-    Sets that have too many runs of their own are left out.
-    """
-    found = every.filter("size > 0").select("set", F.explode("counted").alias("post"))
-    shared = (found.groupBy("post").agg(F.min("set").alias("_a"), F.max("set").alias("_b"), F.count(F.lit(1)).alias("n"))
-              .filter("_a < _b").select("post", "n"))
-    ranked = (found.join(shared, "post").groupBy("set")
-              .agg(F.sort_array(F.collect_set(F.struct("n", "post"))).alias("ranked")))
-    one = every.filter("size > 0").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("spare").alias("spare"),
-        F.first(F.size("counted")).alias("few"), F.first("rest").alias("rest"))
-    own = F.col("few") - F.size("ranked")
-    first = F.transform(F.slice("ranked", F.lit(1), F.greatest(F.col("spare") + 1 - F.col("own"), F.lit(0))),
-                        lambda x, i: F.struct(x["post"].alias("post"), (F.col("own") + i).alias("place")))
-    rest = F.transform("rest", lambda x, i: F.struct(x.alias("post"), (F.col("few") + i).alias("place")))
-    return (one.join(ranked, "set", "left").withColumn("ranked", F.coalesce("ranked", F.array()))
-            .withColumn("own", own).filter("own <= spare")
-            .select(F.col("set").alias("id"), "doc_id", "size", F.concat(first, rest).alias("posts")))
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``id, size, post, place`` of ``id, tokens``: the runs that a set can meet similar ones by, with their places."""
+    found = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("post"))
+    shared = found.groupBy("post").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = (found.join(shared, "post").groupBy("id", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("ranked"))
+              .withColumn("own", F.col("size") - F.size("ranked")))
+    length = F.greatest(spare(F.col("size"), percent) + 1 - F.col("own"), F.lit(0)).cast("int")
+    return (ranked.select("id", "size", "own", F.posexplode(F.slice("ranked", F.lit(1), length)).alias("_at", "_run"))
+            .select("id", "size", F.col("_run.post").alias("post"), (F.col("own") + F.col("_at")).alias("place")))
 
 
 def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -89,19 +84,19 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     case. Texts with fewer words are one run. Null texts and those without words have no run, are linked
     with nothing and keep their own id.
     """
-    every = staged(counted_runs(docs, words, percent), "counted-runs")
-    able = staged(prefixes(every), "prefixes")
-    chosen = able.select(F.col("doc_id").alias("_chosen"))
+    every = staged(counted_runs(docs, words), "counted-runs")
+    chosen = with_partners(every.filter("size > 0"), percent).select(F.col("doc_id").alias("_chosen"))
     sets = staged(whole_sets(docs.select("doc_id", "text").join(
-        chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True), "whole-sets")
-    names = staged(connected(sets, percent), "connected")
+        chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True)
+        .dropDuplicates(["id"]), "whole-sets")
+    placed = staged(blocks(sets), "blocks")
+    links = staged(connected(sets, placed, percent), "connected")
 
     a, b = (F.col(f"{x}.size") for x in "ab")
     left = F.least(a - F.col("a.place"), b - F.col("b.place"))
     possible = (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (100 * left >= percent * (a + b - left))
-    pairs = unconnected_pairs(able.select("id", "size", F.inline("posts")), names, possible)
-    links = names.select(F.col("id").alias("u"), F.col("name").alias("v")).union(verified(pairs, sets, percent))
-
+    pairs = unconnected_pairs(staged(prefixes(sets, percent), "prefixes"), links, placed, possible)
+    links = links.union(verified(pairs, sets, percent))
     classes = least_members(every.filter("size > 0"), links)
     joined = every.select("doc_id", "size", F.when(F.col("size") > 0, F.col("set")).alias("set")).join(classes, "set", "left")
     return joined.select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.when(
