@@ -97,13 +97,18 @@ def test_fits_do_not_depend_on_partitions(spark, sf_dir):
     assert [float(x) for x in numbers.findall(one)] == pytest.approx([float(x) for x in numbers.findall(many)])
 
 
-def test_a_second_run_replaces_the_splits(spark, sf_dir, tmp_path):
+def test_a_second_run_replaces_the_splits_and_a_failed_one_does_not(spark, sf_dir, tmp_path, monkeypatch):
     lines = tables.txn_lines(spark, sf_dir).filter("object_key LIKE 'raw/%'")
     for _ in range(2):
         run = training.run_training(spark, lines, "raw/", str(tmp_path), cfg=SMALL)
     assert run.model_version == 2
-    written = spark.read.parquet(f"{tmp_path}/processed")
+    written = training.latest_splits(spark, str(tmp_path))
     assert written.count() == run.train_rows + run.test_rows == run.n_genuine + run.n_fraud
+    few = lines.filter("line_no < 200")
+    monkeypatch.setattr(tr, "fit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.run_training(spark, few, "raw/", str(tmp_path), cfg=SMALL)
+    assert training.latest_splits(spark, str(tmp_path)).count() == written.count()
 
 
 def test_trigger_file_trains_on_one_object(spark, sf_dir):
@@ -144,7 +149,7 @@ def test_serving_uses_what_was_just_published(spark, sf_dir, tmp_path, monkeypat
     monkeypatch.setattr(tr, "output_manifest", lambda *_: spark.createDataFrame([(0,)], "objects int"))
     with pytest.raises(tr.EmptyOutputError):
         store.retrain_and_serve(spark, sf_dir, str(tmp_path))
-    assert store.latest_of_all(spark, sf_dir, f"{tmp_path}/models").version == top + 1
+    assert models.latest_model(spark, sf_dir, f"{tmp_path}/models").version == top + 1
 
 
 def test_republished_model_scores_alike(spark, sf_dir, tmp_path):

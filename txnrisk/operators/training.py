@@ -16,7 +16,9 @@ table layout, so registry reports and registry scoring work on it too.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,9 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import TrainingConfig
-from txnrisk.operators.forest import RegistryModel
 from txnrisk.sources import versioned
 from txnrisk.sources.manifest import output_manifest
+from txnrisk.sources.tables import with_published
 
 
 #: Stands for an infinite feature value: beyond every finite one that occurs, also after scaling.
@@ -138,13 +140,40 @@ class EmptyOutputError(RuntimeError):
     """Raised when an output that must hold data holds none."""
 
 
-def next_version(spark: SparkSession, store_root: str, registry: DataFrame | None) -> int:
-    floor = 1
-    if registry is not None:
-        top = registry.agg(F.max("version")).collect()[0][0]
-        floor = (top or 0) + 1
-    taken = [n for n, _, _ in versioned.list_versions(spark, store_root)]
-    return max([floor, *[n + 1 for n in taken]])
+def first_free(registry: DataFrame | None) -> int:
+    """One above the highest version of a registry, of any status."""
+    return (registry.agg(F.max("version")).first()[0] or 0) + 1 if registry is not None else 1
+
+
+def add_version(spark: SparkSession, store_root: str, at_least: int, note: str,
+                tables: Callable[[int, str], dict[str, DataFrame]]) -> tuple[int, str]:
+    """Write a new version beside its siblings and commit it last; returns its number and path.
+
+    ``tables`` gives the version's rows of each registry table, by name. Every version has a
+    ``model_versions`` row and ``forest_nodes``, so all jobs can read and score with it, whoever published
+    it. Two writers at once get two numbers; one that stops midway leaves the latest version as it was.
+    """
+    version, path = versioned.claim_version(spark, store_root, at_least)
+    for name, rows in tables(version, path).items():
+        rows.write.parquet(f"{path}/{name}")
+        if not output_manifest(spark, f"{path}/{name}").first()["objects"] or spark.read.parquet(f"{path}/{name}").isEmpty():
+            raise EmptyOutputError(f"publishing wrote nothing to {path}/{name}")
+    versioned.commit(spark, path, note=note)
+    return version, path
+
+
+def republish(spark: SparkSession, store_root: str, registry: DataFrame, nodes: DataFrame, source: int) -> int:
+    """Publish version ``source`` of a registry again, one above its highest version."""
+    started, run_id = dt.datetime.now(dt.timezone.utc), f"run_{uuid.uuid4().hex}"
+
+    def rows(version: int, path: str) -> dict[str, DataFrame]:
+        own, number = F.col("version") == source, F.lit(version).cast("bigint")
+        return {"forest_nodes": nodes.filter(own).withColumn("version", number),
+                "model_versions": registry.filter(own).withColumns({
+                    "version": number, "run_id": F.lit(run_id), "started_at": F.lit(started),
+                    "committed_at": F.current_timestamp()})}
+
+    return add_version(spark, store_root, first_free(registry), run_id, rows)[0]
 
 
 def registry_nodes(spark: SparkSession, model_path: str, forest_stage_dir: str,
@@ -170,27 +199,22 @@ def publish(spark: SparkSession, model: PipelineModel, store_root: str, trigger:
             cfg: TrainingConfig = TrainingConfig(), run_id: str | None = None,
             valid_rows: int | None = None) -> Published:
     """Save ``model`` as the next version under ``store_root`` and commit it last."""
-    version = next_version(spark, store_root, registry)
-    path = f"{store_root.rstrip('/')}/v={version}"
     run_id = run_id or f"run_{uuid.uuid4().hex}"
-    model.write().save(f"{path}/model")
     scaler, indexer, forest = stages(model)
-    forest_dir = f"{model.stages.index(forest)}_{forest.uid}"
-    nodes = registry_nodes(spark, f"{path}/model", forest_dir, version)
-    nodes.write.parquet(f"{path}/forest_nodes")
-    entry = spark.createDataFrame(
-        [(version, run_id, trigger, "committed", started_at, row_count, list(cfg.features),
-          [float(x) for x in scaler.mean], [float(x) for x in scaler.std], list(indexer.labels),
-          forest.getNumTrees, valid_rows)],
-        "version long, run_id string, trigger string, status string, started_at timestamp, "
-        "row_count long, feature_names array<string>, feature_mean array<double>, "
-        "feature_std array<double>, labels array<string>, num_trees int, valid_rows long")
-    entry = entry.withColumn("committed_at", F.current_timestamp())
-    entry.write.parquet(f"{path}/model_versions")
-    for written in ("model", "forest_nodes", "model_versions"):
-        if not output_manifest(spark, f"{path}/{written}").first()["objects"]:
-            raise EmptyOutputError(f"publishing wrote nothing to {path}/{written}")
-    versioned.commit(spark, path, note=run_id)
+
+    def rows(version: int, path: str) -> dict[str, DataFrame]:
+        model.write().save(f"{path}/model")
+        entry = spark.createDataFrame(
+            [(version, run_id, trigger, "committed", started_at, row_count, list(cfg.features),
+              [float(x) for x in scaler.mean], [float(x) for x in scaler.std], list(indexer.labels),
+              forest.getNumTrees, valid_rows)],
+            "version long, run_id string, trigger string, status string, started_at timestamp, "
+            "row_count long, feature_names array<string>, feature_mean array<double>, "
+            "feature_std array<double>, labels array<string>, num_trees int, valid_rows long")
+        return {"forest_nodes": registry_nodes(spark, f"{path}/model", f"{model.stages.index(forest)}_{forest.uid}", version),
+                "model_versions": entry.withColumn("committed_at", F.current_timestamp())}
+
+    version, path = add_version(spark, store_root, first_free(registry), run_id, rows)
     return Published(version, path, run_id, summarize(model))
 
 
@@ -208,17 +232,5 @@ REGISTRY_COLUMNS = ("version", "run_id", "trigger", "status", "started_at", "com
 def merged_registry(spark: SparkSession, store_root: str, registry: DataFrame,
                     nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The given registry and trees together with all committed versions of a store."""
-    registry = registry.select(*REGISTRY_COLUMNS)
-    for _, path in versioned.committed_versions(spark, store_root):
-        registry = registry.unionByName(spark.read.parquet(f"{path}/model_versions").select(*REGISTRY_COLUMNS))
-        nodes = nodes.unionByName(spark.read.parquet(f"{path}/forest_nodes").select(*nodes.columns))
-    return registry, nodes
-
-
-def load_published(spark: SparkSession, version: int, path: str) -> RegistryModel:
-    """A published version, ready to score with its own statistics, labels and trees."""
-    model = PipelineModel.load(f"{path}/model")
-    scaler, indexer, forest = stages(model)
-    names = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
-    return RegistryModel(version, [n.removeprefix(capped("")) for n in names], [float(x) for x in scaler.mean],
-                         [float(x) for x in scaler.std], list(indexer.labels), forest.getNumTrees, forest, path)
+    return (with_published(spark, registry.select(*REGISTRY_COLUMNS), "model_versions", store_root),
+            with_published(spark, nodes, "forest_nodes", store_root))

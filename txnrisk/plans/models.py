@@ -29,8 +29,8 @@ from txnrisk.sources import tables
 THRESHOLDS = [round(0.05 * k, 2) for k in range(1, 20)]
 
 
-def _registry(spark, base):
-    return tables.model_versions(spark, base), tables.forest_nodes(spark, base)
+def _registry(spark, base, store=None):
+    return tables.model_versions(spark, base, store), tables.forest_nodes(spark, base, store)
 
 
 def forest_cache(spark: SparkSession, nodes: DataFrame) -> str:
@@ -41,15 +41,16 @@ def forest_cache(spark: SparkSession, nodes: DataFrame) -> str:
     return f"{shared_dir(spark)}/registry_forests/{fp['n']}-{fp['h']}"
 
 
-def load_versions(spark: SparkSession, base: str, versions: list[int]) -> dict:
-    registry, nodes = _registry(spark, base)
+def load_versions(spark: SparkSession, base: str, versions: list[int], store: str | None = None) -> dict:
+    registry, nodes = _registry(spark, base, store)
     return fo.load_models(spark, registry, nodes, versions, forest_cache(spark, nodes))
 
 
-def latest_model(spark: SparkSession, base: str) -> fo.RegistryModel:
-    registry, _ = _registry(spark, base)
+def latest_model(spark: SparkSession, base: str, store: str | None = None) -> fo.RegistryModel:
+    """The highest committed version, given or published."""
+    registry, _ = _registry(spark, base, store)
     v = fo.latest_committed_version(registry)
-    return load_versions(spark, base, [v])[v]
+    return load_versions(spark, base, [v], store)[v]
 
 
 def _seconds(later, earlier):

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,80 +9,87 @@ from txnrisk.operators import forest as fo
 from txnrisk.operators import raw_lines as rl
 from txnrisk.operators import requests as rq
 from txnrisk.operators import training as tr
-from txnrisk.plans.models import load_versions
+from txnrisk.plans.models import latest_model
 from txnrisk.plans.requests import score_requests
 from txnrisk.plans.training import run_training
-from txnrisk.session import run_dir
+from txnrisk.session import run_dir, work_dir
 from txnrisk.sources import tables, versioned
 from txnrisk.sources.manifest import output_manifest
 
 
-def latest_of_all(spark: SparkSession, base: str, store_root: str) -> fo.RegistryModel:
-    """The highest committed version among the given registry's and the store's."""
-    given = fo.committed_version_list(tables.model_versions(spark, base))
-    published = tr.latest_published(spark, store_root)
-    if published and published[0] > max(given, default=0):
-        return tr.load_published(spark, *published)
-    if not given:
-        raise fo.NoCommittedModelError("neither the registry nor the store has a committed version")
-    return load_versions(spark, base, [given[-1]])[given[-1]]
-
-
 def retrain_and_serve(spark: SparkSession, base: str, work_root: str | None = None) -> DataFrame:
     """Train on all landed history, publish, and answer all requests with the model that is then latest.
 
     If training publishes nothing, the model that was latest before goes on serving. A given
     ``work_root`` keeps its store of models over runs.
     """
-    root = work_root or run_dir(spark, "retrain_and_serve")
+    root = work_dir(spark, "retrain_and_serve", work_root)
     run_training(spark, rl.raw_only(tables.txn_lines(spark, base)), "raw/", root,
                  registry=tables.model_versions(spark, base), on_empty="report")
-    model = latest_of_all(spark, base, f"{root}/models")
+    model = latest_model(spark, base, f"{root}/models")
     return score_requests(rq.validate(tables.score_requests(spark, base)), model).select(
         "request_id", "received_at", "status", "model_version", "prediction", "predicted_class", "fraud_probability")
 
 
-def republish_latest(spark: SparkSession, base: str, store_root: str) -> int:
-    """Publish the registry's latest committed model as the next version of a store."""
-    started = dt.datetime.now(dt.timezone.utc)
-    registry, nodes = tables.model_versions(spark, base), tables.forest_nodes(spark, base)
-    latest = fo.latest_committed_version(registry)
-    version = tr.next_version(spark, store_root, registry)
-    path = f"{store_root}/v={version}"
-    renamed = F.lit(version).cast("bigint")
-    (nodes.filter(F.col("version") == latest).withColumn("version", renamed)
-     .write.parquet(f"{path}/forest_nodes"))
-    (registry.filter(F.col("version") == latest).withColumns({
-        "version": renamed, "run_id": F.lit(f"run_{uuid.uuid4().hex}"), "started_at": F.lit(started),
-        "committed_at": F.current_timestamp()}).write.parquet(f"{path}/model_versions"))
-    versioned.commit(spark, path)
-    return version
-
-
 def model_store_registry(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Given and published versions in one registry, after publishing the latest one anew."""
     store = store_root or run_dir(spark, "model_store")
-    republish_latest(spark, base, store)
-    given = tables.model_versions(spark, base)
-    registry, nodes = tr.merged_registry(spark, store, given, tables.forest_nodes(spark, base))
-    own = {n for n, _ in versioned.committed_versions(spark, store)}
+    registry, nodes = tables.model_versions(spark, base, store), tables.forest_nodes(spark, base, store)
+    latest = tr.republish(spark, store, registry, nodes, fo.latest_committed_version(registry))
+    registry, nodes = tables.model_versions(spark, base, store), tables.forest_nodes(spark, base, store)
+    own = [n for n, _ in versioned.committed_versions(spark, store)]
     counts = nodes.groupBy("version").agg(F.countDistinct("tree_id").alias("trees"), F.count(F.lit(1)).alias("nodes"))
-    latest = fo.latest_committed_version(registry)
     return registry.join(counts, "version", "left").select(
         *tr.REGISTRY_COLUMNS, F.when(F.col("version").isin(own), "published").otherwise("given").alias("source"),
         F.coalesce("trees", F.lit(0)).alias("trees"), F.coalesce("nodes", F.lit(0)).alias("nodes"),
         (F.col("version") == latest).alias("is_latest"))
 
 
+def fill_store(spark: SparkSession, base: str, store: str) -> None:
+    """Bring every committed version of the given registry into a store, under its own number.
+
+    The highest one comes last. Versions that the store has already stay as they are.
+    """
+    registry, nodes = tables.model_versions(spark, base, store), tables.forest_nodes(spark, base, store)
+    there = {n for n, _ in versioned.committed_versions(spark, store)}
+    for number in fo.committed_version_list(registry):
+        if number not in there:
+            path = f"{store}/v={number}"
+            for name, rows in (("forest_nodes", nodes), ("model_versions", registry)):
+                rows.filter(F.col("version") == number).write.mode("overwrite").parquet(f"{path}/{name}")
+            versioned.commit(spark, path)
+
+
+def publish_model_version(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Publish the latest committed model again as the next version of a store that holds all versions.
+
+    Returns the store as it is then. Its latest model stays latest until the new version is committed.
+    """
+    store = store_root or run_dir(spark, "model_store")
+    fill_store(spark, base, store)
+    registry, nodes = tables.model_versions(spark, base, store), tables.forest_nodes(spark, base, store)
+    source = fo.latest_committed_version(registry)
+    new = tr.republish(spark, store, registry, nodes, source)
+    paths = [path for _, path in versioned.committed_versions(spark, store)]
+    entries, trees = (spark.read.parquet(*[f"{path}/{name}" for path in paths]) for name in ("model_versions", "forest_nodes"))
+    counts = trees.groupBy("version").agg(F.countDistinct("tree_id").cast("int").alias("trees"),
+                                          F.count(F.lit(1)).alias("nodes"))
+    is_new = F.col("version") == new
+    return entries.join(counts, "version", "left").select(
+        "version", F.when(is_new, F.lit(source).cast("bigint")).alias("source_version"), "num_trees",
+        F.coalesce("trees", F.lit(0)).alias("trees"), F.coalesce("nodes", F.lit(0).cast("bigint")).alias("nodes"),
+        is_new.alias("is_latest"))
+
+
 def training_run_report(spark: SparkSession, base: str, work_root: str | None = None) -> DataFrame:
     """What a training run on all landed history wrote, read back, and what its model consists of."""
-    root = work_root or run_dir(spark, "training_report")
+    root = work_dir(spark, "training_report", work_root)
     run = run_training(spark, rl.raw_only(tables.txn_lines(spark, base)), "raw/", root,
                        registry=tables.model_versions(spark, base))
     if run.published is None:
         raise tr.EmptyOutputError(f"training on raw/ published nothing: {run.status}")
     summary, rows = run.published.summary, []
-    for output, path in (("train", f"{root}/processed/split=train"), ("test", f"{root}/processed/split=test"),
+    for output, path in (("train", f"{run.splits}/split=train"), ("test", f"{run.splits}/split=test"),
                          ("model", f"{run.published.path}/model")):
         written = output_manifest(spark, path).first() if versioned.exists(spark, path) else None
         if not written or not written["objects"]:

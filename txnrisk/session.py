@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: A lasting folder for models and training data. Jobs that train write there, and all jobs that
+#: score or report on models see what was published there.
+HOME_KEY = "spark.txnrisk.home"
 
 
 def build_session(master: str | None = None, app_name: str = "txnrisk",
@@ -54,3 +57,19 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def home_dir(spark: SparkSession) -> str | None:
+    """The lasting folder that ``spark.txnrisk.home`` names, if any."""
+    value = spark.conf.get(HOME_KEY, None)
+    return value.rstrip("/") if value else None
+
+
+def work_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """Where a training job keeps its data and models: ``root``, else the lasting folder, else a new one."""
+    return root or home_dir(spark) or run_dir(spark, job)
+
+
+def model_store(spark: SparkSession) -> str | None:
+    home = home_dir(spark)
+    return f"{home}/models" if home else None

@@ -8,6 +8,10 @@ filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk.session import model_store
+from txnrisk.sources import versioned
 
 TXN_LINES = "txn_lines"
 CARD_TXNS = "card_txns"
@@ -41,9 +45,23 @@ def storage_events(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, STORAGE_EVENTS)
 
 
-def model_versions(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, MODEL_VERSIONS)
+def with_published(spark: SparkSession, given: DataFrame, name: str, store: str | None) -> DataFrame:
+    """A registry table together with the same table of all versions that a model store has committed.
+
+    Where both have a version, the store's rows count.
+    """
+    published = versioned.committed_versions(spark, store) if store else []
+    if not published:
+        return given
+    own = spark.read.parquet(*[f"{path}/{name}" for _, path in published]).select(*given.columns)
+    return given.filter(~F.col("version").isin([n for n, _ in published])).unionByName(own)
+
+
+def model_versions(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The registry: given versions, and those published to ``store`` (default: the session's lasting store)."""
+    return with_published(spark, read_table(spark, base, MODEL_VERSIONS), MODEL_VERSIONS, store or model_store(spark))
 
 
-def forest_nodes(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, FOREST_NODES)
+def forest_nodes(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The trees of all versions of ``model_versions``."""
+    return with_published(spark, read_table(spark, base, FOREST_NODES), FOREST_NODES, store or model_store(spark))

@@ -9,9 +9,11 @@ Hadoop file system, so local paths, HDFS and object stores behave alike.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 MARKER = "_SUCCESS"
+CLAIM = "_claimed"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -56,6 +58,29 @@ def next_version_path(spark: SparkSession, root: str, at_least: int = 1) -> str:
     return f"{root.rstrip('/')}/v={n}"
 
 
+def _create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if another writer has made it."""
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    if fs.getUri().getScheme() == "file":  # Hadoop's local files are not created atomically, Java's are
+        fs.mkdirs(hpath.getParent())
+        return bool(jvm.java.io.File(hpath.toUri().getPath()).createNewFile())
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def claim_version(spark: SparkSession, root: str, at_least: int = 1) -> tuple[int, str]:
+    """Number and path of a new version folder that no other writer can get."""
+    n = max([at_least, *[n + 1 for n, _, _ in list_versions(spark, root)]])
+    while not _create_new(spark, f"{root.rstrip('/')}/v={n}/{CLAIM}"):
+        n += 1
+    return n, f"{root.rstrip('/')}/v={n}"
+
+
 def commit(spark: SparkSession, path: str, note: str = "") -> None:
     """Write the commit marker of a version folder, last."""
     fs, hpath, jvm = _fs_and_path(spark, f"{path.rstrip('/')}/{MARKER}")
