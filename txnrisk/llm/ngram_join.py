@@ -69,7 +69,7 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     found = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("post"))
     shared = found.groupBy("post").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     ranked = (found.join(shared, "post").groupBy("id", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("ranked"))
+              .agg(F.sort_array(F.collect_set(F.struct("n", "post"))).alias("ranked"))  # rows may be repeated
               .withColumn("own", F.col("size") - F.size("ranked")))
     length = F.greatest(spare(F.col("size"), percent) + 1 - F.col("own"), F.lit(0)).cast("int")
     return (ranked.select("id", "size", "own", F.posexplode(F.slice("ranked", F.lit(1), length)).alias("_at", "_run"))
@@ -87,8 +87,7 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     every = staged(counted_runs(docs, words), "counted-runs")
     chosen = with_partners(every.filter("size > 0"), percent).select(F.col("doc_id").alias("_chosen"))
     sets = staged(whole_sets(docs.select("doc_id", "text").join(
-        chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True)
-        .dropDuplicates(["id"]), "whole-sets")
+        chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True), "whole-sets")
     placed = staged(blocks(sets), "blocks")
     links = staged(connected(sets, placed, percent), "connected")
 
