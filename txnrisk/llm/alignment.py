@@ -25,6 +25,9 @@ from txnrisk.llm.common import byte_letters, chunks, documents, staged
 #: Id pairs with the highest counts, which every task looks up in memory. All others are joined.
 FREQUENT = 100_000
 
+#: Text aligned at once: its tokens, links and written groups take many times its size.
+CHUNK_BYTES = 1 << 20
+
 #: How byte-level BPE splits text before merging.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -189,7 +192,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     many links have it. Null and empty texts have no tokens, nor have those that a vocabulary changes.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             yield _aligner(byte_file, piece_file).aligned(batch)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
