@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from tests.llm import odd
@@ -25,9 +26,14 @@ def placed(text: str) -> tuple:
 
 
 def noticed(text: str) -> set[str]:
-    lines = [set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", x.lower())) for x in text.split("\n")]
-    return {label for label, t in licenses.TEMPLATES for x in lines
-            if len(set(t.split()) & x) >= licenses.CONTAINMENT * len(set(t.split()))}
+    """Labels of templates that a stretch of the text holds, tried from every word on."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    found = set()
+    for label, template in licenses.TEMPLATES:
+        wanted, length = set(template.split()), licenses.stretch(template)
+        if any(len(wanted & set(words[i:i + length])) >= licenses.CONTAINMENT * len(wanted) for i in range(len(words))):
+            found.add(label)
+    return found
 
 
 def test_phrases_and_notices(spark):
@@ -51,3 +57,21 @@ def test_wrapped_notices(spark):
     before = odd.prose(8, 205)
     rows = licenses.scan_licenses(odd.table(spark, [f"{before}\n{t}\n{before}" for t in wrapped])).collect()
     assert {r.doc_id: r.labels for r in rows} == dict(enumerate(wrapped.values()))
+
+
+def test_scattered_words_are_no_notice(spark):
+    """Notices at every distance from a block's edge, whole and with other words strewn in."""
+    rng = random.Random(5)
+    texts = ["We are licensed to fish. The boat sank under MIT bridge, and the license was lost."]
+    for label, template in licenses.TEMPLATES:
+        for strewn in (0, 1, 3, 12):
+            words = template.split()
+            for _ in range(strewn):
+                words.insert(rng.randrange(len(words)), "boat")
+            texts.append(" ".join(["fish"] * rng.randrange(60) + words + ["sea"] * rng.randrange(60)))
+    rows = licenses.scan_licenses(odd.table(spark, texts).dropDuplicates(["doc_id"])).collect()
+    for r in rows:
+        assert set(filter(None, r.labels.split(","))) - set(licenses.PHRASES.values()) == (
+            noticed(texts[r.doc_id]) - set(licenses.PHRASES.values())), texts[r.doc_id]
+    assert {r.doc_id: r.labels for r in rows}[0] == ""
+    assert 10 < sum(bool(r.labels) for r in rows) < len(rows) - 10

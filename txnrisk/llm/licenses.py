@@ -1,9 +1,10 @@
 """License scans: which documents carry license notices.
 
 Short fixed phrases are counted wherever their words stand in a row. Longer notices are found by
-an exact set-similarity join between blocks of text and templates. Blocks are lines, and overlapping
-windows of words that find a notice however it is wrapped. For the join, tokens are ordered by how rare they are
-in the corpus, a template and a line can only match through one of the template's rarest tokens,
+an exact set-similarity join between blocks of text and templates. A notice is a stretch of text, little
+longer than its template, that holds most of the template's words; line breaks don't matter. Blocks
+overlap, so that every such stretch is whole in one of them. For the join, tokens are ordered by how rare
+they are in the corpus, a template and a block can only match through one of the template's rarest tokens,
 and the places of that token in both bound how much they can still share.
 """
 
@@ -36,8 +37,17 @@ TEMPLATES = (
 #: Share of a template's tokens that a block must hold.
 CONTAINMENT = 0.9
 
-#: Words in a window. The next one begins at its half, so every notice is whole in one of them.
-WINDOW = 2 * max(len(t.split()) for _, t in TEMPLATES)
+#: A notice may have this many times the words of its template.
+SLACK = 1.25
+
+
+def stretch(template: str) -> int:
+    """Words in which a notice has to lie."""
+    return math.ceil(SLACK * len(template.split()))
+
+
+#: A block begins every so many words and has twice as many, so every stretch is whole in one of them.
+STEP = max(stretch(t) for _, t in TEMPLATES)
 
 #: Runs of ASCII characters other than letters and digits part words.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -79,44 +89,39 @@ def _telling_words(containment: float) -> list[str]:
 
 
 def scanned(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Phrases of each text, and per line and window the template words in it, where enough for a match."""
+    """Phrases of each text, and its blocks of words that hold enough template words for a match."""
     least = min(math.ceil(containment * len(set(t.split()))) for _, t in TEMPLATES)
-    vocabulary = F.array(*[F.lit(w) for w in _vocabulary()])
     telling = _telling_words(containment)
 
-    def enough(found: Column) -> Column:
-        return F.filter(found, lambda x: (F.size(x) >= least) & F.arrays_overlap(x, F.array(*map(F.lit, telling))))
+    def enough(block: Column) -> Column:
+        return bind(F.array_intersect(F.array(*map(F.lit, _vocabulary())), block), lambda x: (
+            (F.size(x) >= least) & F.arrays_overlap(x, F.array(*map(F.lit, telling)))))
 
-    def windows(text: Column) -> Column:
-        found = bind(F.split(F.btrim(text), "  "), lambda words: F.transform(
-            F.sequence(F.lit(0), F.size(words) - 1, F.lit(WINDOW // 2)),
-            lambda i: F.array_intersect(vocabulary, F.slice(words, i + 1, F.lit(WINDOW)))))
-        return F.when(F.rlike(text, F.lit(f" (?:{'|'.join(telling)}) ")), enough(found)).otherwise(
+    def blocks(text: Column) -> Column:
+        found = bind(F.split(F.btrim(text), "  "), lambda words: F.filter(F.transform(
+            F.sequence(F.lit(0), F.size(words) - 1, F.lit(STEP)),
+            lambda i: F.slice(words, i + 1, F.lit(2 * STEP))), enough))
+        return F.when(F.rlike(text, F.lit(f" (?:{'|'.join(telling)}) ")), found).otherwise(
             F.array().cast("array<array<string>>"))
 
-    def lines(text: Column) -> Column:
-        found = F.transform(F.split(text, "\n"), lambda x: F.array_intersect(vocabulary, F.split(
-            F.regexp_replace(F.lower(x), _GAP, " "), " ")))
-        return enough(found)
-
     def phrases(text: Column) -> Column:
         return F.struct(_words_in(text).alias("n_words"), F.array_compact(F.array(
-            *[_phrase_places(text, p) for p in PHRASES])).alias("places"), windows(text).alias("windows"))
+            *[_phrase_places(text, p) for p in PHRASES])).alias("places"), blocks(text).alias("blocks"))
 
-    return docs.select("doc_id", F.xxhash64("text").alias("_hash"), bind(spaced(F.col("text")), phrases).alias("_p"),
-                       F.coalesce(lines(F.col("text")), F.array().cast("array<array<string>>")).alias("_lines"))
+    return docs.select("doc_id", F.xxhash64("text").alias("_hash"), bind(spaced(F.col("text")), phrases).alias("_p"))
 
 
-def template_matches(lines: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, _hash, label, share`` of each template that a block of a document contains.
+def template_matches(blocks: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """``doc_id, _hash, label, share`` of each template that a stretch of a block contains.
 
-    ``lines`` has ``doc_id, _hash, _line``, the distinct template words of a block. A pair is
+    ``blocks`` has ``doc_id, _hash, _block``, words in their order. A pair is
     reported through its rarest common word only, so no pair is seen twice.
     """
-    spark = lines.sparkSession
+    spark = blocks.sparkSession
     templates = spark.createDataFrame(
-        [(i, label, sorted(set(t.split()))) for i, (label, t) in enumerate(TEMPLATES)],
-        "_template int, label string, _words array<string>")
+        [(label, sorted(set(t.split())), stretch(t)) for label, t in TEMPLATES],
+        "label string, _words array<string>, _stretch int")
+    lines = blocks.withColumn("_line", F.array_intersect(F.array(*map(F.lit, _vocabulary())), F.col("_block")))
     words = lines.select(F.explode("_line").alias("_word")).groupBy("_word").agg(F.count(F.lit(1)).alias("_n"))
     known = templates.select(F.explode("_words").alias("_word")).distinct().join(words, "_word", "left")
     # one row per distinct template word
@@ -125,28 +130,29 @@ def template_matches(lines: DataFrame, containment: float = CONTAINMENT) -> Data
     order = F.lit(ranks.first()[0])
 
     need = F.ceil(F.lit(containment) * F.size("_sorted"))
-    wanted = (templates.select("_template", "label", F.array_intersect(order, F.col("_words")).alias("_sorted"))
+    wanted = (templates.select("label", "_stretch", F.array_intersect(order, F.col("_words")).alias("_sorted"))
               .select("*", need.alias("_need"), F.posexplode("_sorted").alias("_at", "_word"))
               .filter(F.col("_at") <= F.size("_sorted") - F.col("_need")))
-    ordered = (lines.select("doc_id", "_hash", F.array_intersect(order, F.col("_line")).alias("_line"))
+    ordered = (lines.withColumn("_line", F.array_intersect(order, F.col("_line")))
                .select("*", F.posexplode("_line").alias("_in_line", "_token")))
-    possible = 1 + F.least(F.size("_sorted") - F.col("_at"), F.size("_line") - F.col("_in_line")) - 1
+    possible = F.least(F.size("_sorted") - F.col("_at"), F.size("_line") - F.col("_in_line"))
     pairs = ordered.join(wanted, (F.col("_token") == F.col("_word")) & (possible >= F.col("_need")))
     common = F.array_intersect("_sorted", "_line")
+    held = F.array_max(F.transform(F.sequence(F.lit(1), F.size("_block")), lambda i: F.size(
+        F.array_intersect(F.col("_sorted"), F.slice("_block", i, F.col("_stretch"))))))
     return (pairs.filter((F.size(common) >= F.col("_need")) & (F.get(common, F.lit(0)) == F.col("_word")))
-            .select("doc_id", "_hash", "label", (F.size(common) / F.size("_sorted")).alias("share")))
+            .withColumn("_held", held).filter(F.col("_held") >= F.col("_need"))
+            .select("doc_id", "_hash", "label", (F.col("_held") / F.size("_sorted")).alias("share")))
 
 
 def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """Phrases, labels and a score for every row of ``docs`` (``doc_id, text``).
 
-    ``score`` is the largest share of a template that a block holds; a phrase counts as wholly held.
+    ``score`` is the largest share of a template that a stretch of text holds; a phrase counts as wholly held.
     A text without words, or null, has no labels (empty strings) and score 0.
     """
     base = staged(scanned(docs, containment), "licenses")
-    blocks = F.array_union("_lines", "_p.windows")
-    lines = base.select("doc_id", "_hash", F.explode(blocks).alias("_line"))
-    found = (template_matches(lines, containment)
+    found = (template_matches(base.select("doc_id", "_hash", F.explode("_p.blocks").alias("_block")), containment)
              .groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_own"))
              .agg(F.collect_set("label").alias("_labels"), F.max("share").alias("_share")))
     joined = base.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_own")), "left")
