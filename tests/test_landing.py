@@ -20,6 +20,7 @@ CASES = [
     (landing.csv_header_audit, landing.CSV_HEADER_AUDIT_SQL),
     (landing.duplicate_line_report, landing.DUPLICATE_LINE_REPORT_SQL),
     (landing.raw_rows_typed_table, landing.RAW_ROWS_TYPED_TABLE_SQL),
+    (landing.repair_misread_objects, landing.REPAIR_MISREAD_OBJECTS_SQL),
     (landing.landed_volume_by_month, landing.LANDED_VOLUME_BY_MONTH_SQL),
     (landing.quarantine_share_by_month, landing.QUARANTINE_SHARE_BY_MONTH_SQL),
 ]

@@ -103,6 +103,33 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return classified.select("object_key", "line_no", *keep, *typed_columns())
 
 
+def named_columns(text: F.Column) -> F.Column:
+    """Fields of a header line in lower case, without the spaces and quotes around them."""
+    return F.transform(F.split(text, ",", -1),
+                       lambda x: F.lower(F.trim(F.regexp_replace(F.trim(x), r'^"(.*)"$', "$1"))))
+
+
+def misread_lines(lines: DataFrame) -> DataFrame:
+    """Rows that reading by position skips or gets wrong: ``object_key, line_no, cause`` and the typed columns.
+
+    'first_line' is data on line 1 of an object without a header. 'column_order' is data below a header that
+    names the columns in another order; its fields are put into the usual order, then read like any others.
+    """
+    first = (classify_lines(lines.filter("line_no = 1")).filter("reason IS NULL")
+             .select("object_key", "line_no", F.lit("first_line").alias("cause"), *typed_columns()))
+
+    usual = F.array(*[F.lit(n.lower()) for n in EXPECTED_HEADER])
+    plain = F.regexp_replace("line", "\r$", "")
+    headers = (lines.filter("line_no = 1").select("object_key", named_columns(plain).alias("names"))
+               .filter((F.array_sort("names") == F.array_sort(usual)) & (F.col("names") != usual))
+               .select("object_key", F.transform(usual, lambda n: F.array_position("names", n).cast("int") - 1)
+                       .alias("places")).distinct())
+    ordered = (lines.filter("line_no > 1").withColumn("fields", F.split(plain, ",", -1))
+               .filter(F.size("fields") == N_FIELDS).join(headers, "object_key")
+               .withColumn("line", F.array_join(F.transform("places", lambda i: F.get("fields", i)), ",")))
+    return first.unionByName(parse_lines(ordered).withColumn("cause", F.lit("column_order")))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Non-header, non-blank lines the fixed-schema read rejects, with the reason."""
     classified = classify_lines(lines).filter(F.col("kind") == "rejected")

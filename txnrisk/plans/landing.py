@@ -41,6 +41,11 @@ def quarantine_malformed_lines(spark: SparkSession, base: str,
     return spark.read.parquet(path)
 
 
+def repair_misread_objects(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions that the fixed-schema read loses or misreads, with their values in the right columns."""
+    return rl.misread_lines(landed_lines(spark, base))
+
+
 # ------------------------------------------------------------ per object
 
 def landed_file_row_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -236,6 +241,27 @@ SELECT object_key, first_line,
        ELSE 'other' END AS verdict
 FROM named"""
 
+# Lines to repair get numbers one higher, so that the statement above takes none of them for a header.
+REPAIR_MISREAD_OBJECTS_SQL = f"""
+WITH split AS (
+  SELECT object_key, line_no, landed_at, line, string_split(regexp_replace(line, '\\r$', ''), ',') AS parts
+  FROM main.txn_lines),
+heads AS (
+  SELECT object_key, list_transform(parts, lambda x: lower(trim(regexp_replace(trim(x), '^"(.*)"$', '\\1')))) AS names
+  FROM split WHERE line_no = 1),
+reordered AS (
+  SELECT object_key, names FROM heads
+  WHERE list_sort(names) = list_sort({_HEADER_LOWER}) AND names <> {_HEADER_LOWER}),
+txn_lines AS (
+  SELECT object_key, line_no + 1 AS line_no, landed_at, line FROM split WHERE line_no = 1
+  UNION ALL
+  SELECT object_key, line_no + 1, landed_at,
+    array_to_string(list_transform({_HEADER_LOWER}, lambda n: parts[list_position(names, n)]), ',')
+  FROM split JOIN reordered USING (object_key) WHERE line_no > 1 AND len(parts) = 31),
+{CLASSIFIED_LINES_CTE}
+SELECT object_key, line_no - 1 AS line_no, CASE line_no WHEN 2 THEN 'first_line' ELSE 'column_order' END AS cause,
+  {", ".join(FEATURES)}, Class FROM parsed"""
+
 DUPLICATE_LINE_REPORT_SQL = f"""WITH {CLASSIFIED_LINES_CTE}
 SELECT text AS line, count(*) AS occurrences, count(DISTINCT object_key) AS objects,
   arg_min(object_key, (object_key, line_no)) AS first_key,
