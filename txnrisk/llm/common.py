@@ -33,7 +33,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     executor is lost.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
