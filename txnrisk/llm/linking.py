@@ -1,8 +1,8 @@
 """Links between similar sets, without comparing all pairs of a large group.
 
 Sets that agree in a key are compared inside tasks, a bounded block at a time, which connects most of
-them. What remains are pairs that share a posting, but neither a component nor a block: only these become
-rows, and each is compared once.
+them. Those that stay apart are then compared with the other blocks of their key. What remains are pairs
+that share a posting, but neither a component nor a key: only these become rows, and each is compared once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import chunks, mixed, word_runs
+from txnrisk.llm.common import chunks, mixed, staged, word_runs
 from txnrisk.llm.components import components
 
 #: Keys by which similar sets meet inside tasks: two sets agree in one with a chance of their similarity.
@@ -113,14 +113,11 @@ def blocks(sets: DataFrame) -> DataFrame:
         ((F.col("parts") > 1) & (F.pmod(F.xxhash64("id", "place"), F.col("n")) < IN_ALL)).alias("leads"), "parts")
 
 
-def connected(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+def compared(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``u, v`` that connect all sets of a block that similarity connects.
 
-    A few sets of each key are in all of its blocks, so blocks are connected with each other.
+    ``dealt`` has ``id, place, key, part, leads``; sets that lead stand first in their block.
     """
-    every = placed.select("id", "place", "key", "leads", F.explode(F.when(
-        F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))).alias("part"))
-
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks().sort_by([("leads", "descending"), ("id", "ascending")])
         held = block.column("tokens").combine_chunks()
@@ -130,18 +127,48 @@ def connected(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
         other = first != ids
         return pa.table({"u": ids[other], "v": first[other]})
 
-    return (every.join(sets.select("id", "tokens"), "id").groupBy("place", "key", "part")
+    return (dealt.join(sets.select("id", "tokens"), "id").groupBy("place", "key", "part")
             .applyInArrow(compare, "u bigint, v bigint").distinct())
 
 
-def unconnected_pairs(posts: DataFrame, links: DataFrame, placed: DataFrame, possible: Column | None = None) -> DataFrame:
-    """Pairs ``u, v`` of ``id``s that share a ``post``, but neither a component of ``links`` nor a block, once each.
+def connected(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links ``u, v`` within blocks. A few sets of each key are in all of its blocks, which connects these."""
+    every = placed.select("id", "place", "key", "leads", F.explode(F.when(
+        F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))).alias("part"))
+    return compared(every, sets, percent)
+
+
+def across_blocks(sets: DataFrame, placed: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """Links ``u, v`` between sets that share a key, but neither a block nor a component (``id, name``).
+
+    The sets of a key that are outside its most common component are dealt into groups, and each group is
+    compared with each block. So any two sets of different components that share a key have been compared.
+    """
+    every = placed.filter("parts > 1").join(named, "id", "left").withColumn("name", F.coalesce("name", "id"))
+    keys = (every.groupBy("place", "key", "name").agg(F.count(F.lit(1)).alias("n")).groupBy("place", "key")
+            .agg(F.max_by("name", F.struct("n", "name")).alias("top"), F.sum("n").alias("n"), F.max("n").alias("most"))
+            .filter("most < n").select("place", "key", "top", ((F.col("n") - F.col("most")) / F.col("n")).alias("share")))
+    some = every.join(keys, ["place", "key"]).select(
+        "id", "place", "key", "part", "parts", (F.col("name") != F.col("top")).alias("leads"),
+        F.ceil(F.col("share") * F.col("parts")).cast("int").alias("groups"))
+
+    def block(group: Column, part: Column) -> Column:
+        return group * F.col("parts") + part
+
+    own = F.pmod(F.xxhash64("id", "key"), F.col("groups")).cast("int")
+    as_part = F.transform(F.sequence(F.lit(0), F.col("groups") - 1), lambda group: block(group, F.col("part")))
+    as_group = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: block(own, part))
+    return compared(some.select("id", "place", "key", "leads", F.explode(F.when(
+        F.col("leads"), F.array_union(as_part, as_group)).otherwise(as_part)).alias("part")), sets, percent)
+
+
+def unconnected_pairs(posts: DataFrame, named: DataFrame, placed: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Pairs ``u, v`` of ``id``s that share a ``post``, but neither a component (``id, name``) nor a key, once each.
 
     ``possible`` may compare columns of ``a`` and ``b``, the two rows of a pair. Sets of the most common
     component of a post are never paired with each other, and its holders are met a part at a time.
     """
-    named = components(links).select(F.col("node").alias("id"), F.col("component").alias("name"))
-    met = placed.groupBy("id").agg(F.collect_set(F.xxhash64("place", "key", "part")).alias("met"))  # one for each key
+    met = placed.groupBy("id").agg(F.collect_set(F.xxhash64("place", "key")).alias("met"))  # one for each key
     every = (posts.join(named, "id", "left").join(met, "id", "left")
              .withColumns({"name": F.coalesce("name", "id"), "met": F.coalesce("met", F.array().cast("array<bigint>"))}))
     common = (every.groupBy("post", "name").agg(F.count(F.lit(1)).alias("n")).groupBy("post")
@@ -175,6 +202,15 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v"))
 
 
+def similar_pairs(sets: DataFrame, posts: DataFrame, percent: int, possible: Column | None = None) -> DataFrame:
+    """Links ``u, v`` that connect all sets that similarity connects, if similar ones share a key or a ``post``."""
+    placed = staged(blocks(sets), "blocks")
+    links = staged(connected(sets, placed, percent), "connected")
+    named = components(links).select(F.col("node").alias("id"), F.col("component").alias("name"))
+    pairs = unconnected_pairs(posts, named, placed, possible)
+    return links.union(across_blocks(sets, placed, named, percent)).union(verified(pairs, sets, percent))
+
+
 def least_members(docs: DataFrame, links: DataFrame) -> DataFrame:
     """``set, component, component_id`` of ``doc_id, set``: a component of links ``u, v`` and its least document."""
     sets = (docs.groupBy("set").agg(F.min("doc_id").alias("least"))

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import chunks, documents, mixed, staged, word_runs
-from txnrisk.llm.linking import (blocks, connected, least_members, lists, set_names, unconnected_pairs,
-                                 verified, whole_sets)
+from txnrisk.llm.linking import least_members, lists, set_names, similar_pairs, whole_sets
 
 WORDS, PERCENT = 5, 80
 #: At similarity 0.8, two documents agree in none of 32 bands of 6 places once in 16,000 pairs.
@@ -101,10 +100,8 @@ def _classified(docs: DataFrame) -> DataFrame:
              .join(posts.select(F.col("id").alias("set")).distinct(), "set"))
     sets = staged(whole_sets(docs.select("doc_id", "text").join(
         first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi"), WORDS), "whole-sets")
-    placed = staged(blocks(sets), "blocks")
-    links = staged(connected(sets, placed, PERCENT), "connected")
-    links = links.union(verified(unconnected_pairs(posts, links, placed), sets, PERCENT))
-    return every.select("doc_id", "same", "set").join(least_members(every, links), "set").drop("set")
+    classes = least_members(every, similar_pairs(sets, posts, PERCENT))
+    return every.select("doc_id", "same", "set").join(classes, "set").drop("set")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import chunks, documents, staged, word_runs
-from txnrisk.llm.linking import (blocks, connected, least_members, lists, set_names, unconnected_pairs, verified,
-                                 whole_sets)
+from txnrisk.llm.linking import least_members, lists, set_names, similar_pairs, whole_sets
 
 WORDS, PERCENT = 4, 85
 #: Runs with a hash below this are counted over all documents. The share has to be above 1 - PERCENT / 100.
@@ -88,14 +87,11 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     chosen = with_partners(every.filter("size > 0"), percent).select(F.col("doc_id").alias("_chosen"))
     sets = staged(whole_sets(docs.select("doc_id", "text").join(
         chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True), "whole-sets")
-    placed = staged(blocks(sets), "blocks")
-    links = staged(connected(sets, placed, percent), "connected")
 
     a, b = (F.col(f"{x}.size") for x in "ab")
     left = F.least(a - F.col("a.place"), b - F.col("b.place"))
     possible = (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (100 * left >= percent * (a + b - left))
-    pairs = unconnected_pairs(staged(prefixes(sets, percent), "prefixes"), links, placed, possible)
-    links = links.union(verified(pairs, sets, percent))
+    links = similar_pairs(sets, staged(prefixes(sets, percent), "prefixes"), percent, possible)
     classes = least_members(every.filter("size > 0"), links)
     joined = every.select("doc_id", "size", F.when(F.col("size") > 0, F.col("set")).alias("set")).join(classes, "set", "left")
     return joined.select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.when(
