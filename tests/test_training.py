@@ -159,7 +159,7 @@ def test_republished_model_scores_alike(spark, sf_dir, tmp_path):
     assert (rows[new].source, rows[new].is_latest, rows[new].nodes) == ("published", True, rows[old].nodes)
     registry, nodes = tr.merged_registry(spark, str(tmp_path), tables.model_versions(spark, sf_dir),
                                          tables.forest_nodes(spark, sf_dir))
-    loaded = models.fo.load_models(spark, registry, nodes, [old, new], f"{tmp_path}/forests")
+    loaded = models.fo.load_models(registry, nodes, [old, new])
     txns = tables.card_txns(spark, sf_dir)
     scores = [models.fo.score(txns, m).select("txn_id", "fraud_probability") for m in loaded.values()]
     assert scores[0].exceptAll(scores[1]).count() == 0

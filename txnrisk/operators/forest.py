@@ -2,39 +2,94 @@
 
 A published model is a registry row (``model_versions``: feature order,
 standardisation statistics, label values) plus its tree nodes
-(``forest_nodes``). To score, a version's nodes are written once in MLlib's
-own saved-forest layout under the shared folder (a distributed write of the
-node rows plus a one-line metadata file) and loaded with
-``RandomForestClassificationModel.load``. Scoring is then MLlib's
-``transform``: standardisation is a projection of built-in expressions, and
-the forest runs in the JVM on each row, with no Python worker and no
-shuffle. MLlib averages the trees' normalised leaf distributions and takes
-the first largest class as the prediction, which is the registry's scoring
-rule.
+(``forest_nodes``). The nodes of a version become a few arrays, bounded by the
+size of the model, and every row walks down all trees at once, a batch of rows
+at a time, without a shuffle. The trees' normalised leaf distributions are
+averaged, and the first largest class is the prediction.
 
 Only model parameters reach the driver.
 """
 
 from __future__ import annotations
 
-import json
-import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import features_usable
-from txnrisk.sources import versioned
 
 
 class NoCommittedModelError(LookupError):
     """Raised when the registry holds no committed model."""
 
 
+@dataclass
+class Forest:
+    """Trees as arrays over all their nodes, one tree after another."""
+
+    tree_ids: np.ndarray
+    roots: np.ndarray
+    #: Splits on the longest way down each tree.
+    depths: np.ndarray
+    node_ids: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    #: Where a row goes from a node if its feature is at most the threshold, and where if not. Leaves lead to themselves.
+    children: np.ndarray
+    #: Share of each class in a node.
+    shares: np.ndarray
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> Forest:
+        """``nodes`` has ``tree_id, node_id, left_child, right_child, feature, threshold, impurity_stats``."""
+        nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+        tree, node, left, right, feature = (
+            nodes[c].fill_null(-1).to_numpy().astype(np.int64)
+            for c in ("tree_id", "node_id", "left_child", "right_child", "feature"))
+        own, splits = np.arange(len(node)), (feature >= 0) & (left >= 0)
+        names = (tree << 32) + node
+
+        def place(child: np.ndarray) -> np.ndarray:
+            wanted = np.where(splits, (tree << 32) + child, names)
+            found = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+            if (names[found] != wanted).any():
+                raise ValueError("a tree lacks some of its nodes")
+            return np.where(splits, found, own)
+
+        children = np.stack([place(left), place(right)], axis=1)
+        tree_ids, roots = np.unique(tree, return_index=True)
+        depths, level = np.zeros(len(roots), np.int64), roots
+        while len(level := level[splits[level]]):
+            depths[np.searchsorted(tree_ids, tree[level])] += 1
+            level = children[level].reshape(-1)
+        stats = np.array(nodes["impurity_stats"].to_pylist(), dtype=float)
+        total = stats.sum(axis=1, keepdims=True)
+        return cls(tree_ids, roots, depths, node, np.where(splits, feature, 0),
+                   nodes["threshold"].fill_null(0.0).to_numpy(), children,
+                   np.divide(stats, total, out=np.zeros_like(stats), where=total != 0))
+
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf that each row reaches. NaN is above every threshold."""
+        row = np.arange(len(rows))
+        for root, depth in zip(self.roots, self.depths):
+            at = np.full(len(rows), root)
+            for _ in range(depth):
+                below = rows[row, self.features[at]] <= self.thresholds[at]
+                at = self.children[at, 1 - below]
+            yield at
+
+    def votes(self, rows: np.ndarray) -> np.ndarray:
+        """Sum of the trees' class shares, per row."""
+        votes = np.zeros((len(rows), self.shares.shape[1]))
+        for leaf in self.leaves(rows):
+            votes += self.shares[leaf]
+        return votes
+
+
 @dataclass
 class RegistryModel:
     version: int
@@ -42,9 +97,11 @@ class RegistryModel:
     mean: list[float]
     std: list[float]
     labels: list[str]
-    num_trees: int
-    forest: RandomForestClassificationModel
-    path: str
+    forest: Forest
+
+    @property
+    def num_trees(self) -> int:
+        return len(self.forest.roots)
 
     @property
     def fraud_index(self) -> int | None:
@@ -72,87 +129,18 @@ def committed_version_list(registry: DataFrame) -> list[int]:
     return sorted(int(r["version"]) for r in committed(registry).select("version").collect())
 
 
-# ---------------------------------------------------------------- export
-
-def _metadata_json(spark: SparkSession, cls: str, uid: str, params: dict, extra: dict) -> str:
-    meta = {"class": cls, "timestamp": int(time.time() * 1000), "sparkVersion": spark.version,
-            "uid": uid, "paramMap": params, "defaultParamMap": {}}
-    meta.update(extra)
-    return json.dumps(meta, separators=(",", ":"))
-
-
-def export_forest(spark: SparkSession, nodes: DataFrame, version: int, n_features: int,
-                  n_classes: int, path: str) -> int:
-    """Write ``version``'s trees in MLlib's saved-forest layout at ``path`` and
-    return the number of trees. Trees are renumbered 0..T-1 in tree_id order."""
-    these = nodes.filter(F.col("version") == version)
-    tree_ids = [int(r["tree_id"]) for r in these.select("tree_id").distinct()
-                .orderBy("tree_id").collect()]
-    common = {"featuresCol": "features", "impurity": "gini", "leafCol": "",
-              "predictionCol": "prediction", "probabilityCol": "probability",
-              "rawPredictionCol": "rawPrediction"}
-    forest_meta = _metadata_json(
-        spark, "org.apache.spark.ml.classification.RandomForestClassificationModel",
-        f"RandomForestClassificationModel_registry_v{version}",
-        {**common, "numTrees": len(tree_ids)},
-        {"numFeatures": n_features, "numClasses": n_classes, "numTrees": len(tree_ids)})
-    spark.sparkContext.parallelize([forest_meta], 1).saveAsTextFile(f"{path}/metadata")
-    tree_rows = [(i, _metadata_json(
-        spark, "org.apache.spark.ml.classification.DecisionTreeClassificationModel",
-        f"DecisionTreeClassificationModel_registry_v{version}_{t}", common, {}), 1.0)
-        for i, t in enumerate(tree_ids)]
-    (spark.createDataFrame(tree_rows, "_1 int, _2 string, _3 double")
-     .coalesce(1).write.parquet(f"{path}/treesMetadata"))
-    positions = spark.createDataFrame([(t, i) for i, t in enumerate(tree_ids)],
-                                      "tree_id int, treeID int")
-    is_split = F.col("split").isNotNull() & (F.col("left_child") >= 0)
-    split = F.struct(
-        F.when(is_split, F.col("split.feature_index")).otherwise(-1).alias("featureIndex"),
-        F.when(is_split, F.array(F.col("split.threshold")))
-        .otherwise(F.array().cast("array<double>")).alias("leftCategoriesOrThreshold"),
-        F.lit(-1).alias("numCategories"))
-    node_data = F.struct(
-        F.col("node_id").alias("id"), "prediction", "impurity",
-        F.col("impurity_stats").alias("impurityStats"), F.col("raw_count").alias("rawCount"),
-        F.coalesce("gain", F.lit(-1.0)).alias("gain"),
-        F.col("left_child").alias("leftChild"), F.col("right_child").alias("rightChild"),
-        split.alias("split"))
-    (these.join(F.broadcast(positions), "tree_id")
-     .select("treeID", node_data.alias("nodeData"))
-     .write.parquet(f"{path}/data"))
-    versioned.commit(spark, path)
-    return len(tree_ids)
-
-
-# Forests loaded in this process, by path. A committed export never changes, so
-# a loaded model can be reused by every later query of the session.
-_LOADED: dict[str, RandomForestClassificationModel] = {}
-
-
-def _load_forest(path: str) -> RandomForestClassificationModel:
-    if path not in _LOADED:
-        _LOADED[path] = RandomForestClassificationModel.load(path)
-    return _LOADED[path]
-
-
-def load_models(spark: SparkSession, registry: DataFrame, nodes: DataFrame,
-                versions: list[int], cache_root: str) -> dict[int, RegistryModel]:
-    """Load ``versions`` as MLlib forests, exporting any not yet exported under
-    ``cache_root``; an export is committed last and reused afterwards."""
+def load_models(registry: DataFrame, nodes: DataFrame, versions: list[int]) -> dict[int, RegistryModel]:
+    """The models of ``versions``; their nodes are read in one pass."""
     meta = {int(r["version"]): r for r in registry.filter(F.col("version").isin(versions))
-            .select("version", "run_id", "feature_names", "feature_mean", "feature_std",
-                    "labels").collect()}
-    out = {}
-    for v in versions:
-        m = meta[v]
-        path = f"{cache_root.rstrip('/')}/{m['run_id']}-v{v}"
-        if not versioned.is_committed(spark, path):
-            export_forest(spark, nodes, v, len(m["feature_names"]), len(m["labels"]), path)
-        forest = _load_forest(path)
-        out[v] = RegistryModel(v, list(m["feature_names"]), list(m["feature_mean"]),
-                               list(m["feature_std"]), list(m["labels"]),
-                               forest.getNumTrees, forest, path)
-    return out
+            .select("version", "feature_names", "feature_mean", "feature_std", "labels").collect()}
+    trees = (nodes.filter(F.col("version").isin(versions))
+             .select("version", "tree_id", "node_id", "left_child", "right_child",
+                     F.col("split.feature_index").alias("feature"), F.col("split.threshold").alias("threshold"),
+                     "impurity_stats").toArrow())
+    of = trees["version"].to_numpy()
+    return {v: RegistryModel(v, list(meta[v]["feature_names"]), list(meta[v]["feature_mean"]),
+                             list(meta[v]["feature_std"]), list(meta[v]["labels"]),
+                             Forest.from_nodes(trees.filter(pa.array(of == v)))) for v in versions}
 
 
 # ---------------------------------------------------------------- scoring
@@ -174,71 +162,94 @@ def _label_lookup(index: Column, labels: list[str]) -> Column:
     return expr
 
 
-def score(df: DataFrame, model: RegistryModel, tag: str = "", leaves: bool = False) -> DataFrame:
+def _rows(features: pa.Array, width: int) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(features), width)
+
+
+def _decision(model: RegistryModel) -> Column:
+    """``prediction, fraud``: the index of the likeliest class and the probability of fraud."""
+    forest, width, fraud = model.forest, len(model.feature_names), model.fraud_index
+
+    def run(features: pa.Array) -> pa.Array:
+        votes = forest.votes(_rows(features, width))
+        share = (pa.nulls(len(votes), pa.float64()) if fraud is None
+                 else pa.array(votes[:, fraud] / votes.sum(axis=1)))
+        return pa.StructArray.from_arrays([pa.array(votes.argmax(axis=1).astype(float)), share], ["prediction", "fraud"])
+
+    run.__annotations__ = {"features": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "prediction double, fraud double")(F.array(*standardized(model)))
+
+
+def reached_leaves(model: RegistryModel) -> Column:
+    """An array of ``tree_id, leaf_id``: the leaf that a row reaches in every tree."""
+    forest, width = model.forest, len(model.feature_names)
+
+    def run(features: pa.Array) -> pa.Array:
+        rows = _rows(features, width)
+        leaves = forest.node_ids[np.stack(list(forest.leaves(rows)), axis=1)].astype(np.int32).reshape(-1)
+        trees = np.tile(forest.tree_ids.astype(np.int32), len(rows))
+        ends = np.arange(len(rows) + 1, dtype=np.int32) * len(forest.roots)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+            [pa.array(trees), pa.array(leaves)], ["tree_id", "leaf_id"]))
+
+    run.__annotations__ = {"features": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<struct<tree_id:int,leaf_id:int>>")(F.array(*standardized(model)))
+
+
+def score(df: DataFrame, model: RegistryModel, tag: str = "") -> DataFrame:
     """Add ``status``, ``model_version``, ``prediction``, ``predicted_class`` and
     ``fraud_probability`` (suffixed with ``tag`` when given) to every row.
 
     Rows with a null or NaN feature get status 'invalid' and null scores; the
     forest still sees them (as NaN) so that no row is split off and unioned
-    back. With ``leaves`` the per-tree leaf indices are kept as ``_leaves``.
+    back.
     """
     sfx = f"_{tag}" if tag else ""
-    z = [f"_z{sfx}_{j}" for j in range(len(model.feature_names))]
-    staged = df.select("*", *[e.alias(n) for e, n in zip(standardized(model), z)])
-    feats, raw, prob, pred = (f"_features{sfx}", f"_raw{sfx}", f"_prob{sfx}", f"_pred{sfx}")
-    staged = VectorAssembler(inputCols=z, outputCol=feats, handleInvalid="keep").transform(staged)
-    forest = model.forest.copy()
-    forest.setFeaturesCol(feats).setRawPredictionCol(raw).setProbabilityCol(prob) \
-        .setPredictionCol(pred)
-    forest.setLeafCol("_leaves" if leaves else "")
-    scored = forest.transform(staged)
+    decided = f"_decision{sfx}"
     usable = features_usable(tuple(model.feature_names))
-    fraud = (vector_to_array(F.col(prob))[model.fraud_index] if model.fraud_index is not None
-             else F.lit(None).cast("double"))
-    extra = ["_leaves"] if leaves else []
-    return scored.select(
-        *df.columns, *extra,
+    prediction = F.col(f"{decided}.prediction")
+    return df.select("*", _decision(model).alias(decided)).select(
+        *df.columns,
         F.when(usable, F.lit("scored")).otherwise(F.lit("invalid")).alias(f"status{sfx}"),
         F.when(usable, F.lit(model.version).cast("bigint")).alias(f"model_version{sfx}"),
-        F.when(usable, F.col(pred)).alias(f"prediction{sfx}"),
-        F.when(usable, _label_lookup(F.col(pred), model.labels)).alias(f"predicted_class{sfx}"),
-        F.when(usable, fraud).alias(f"fraud_probability{sfx}"))
+        F.when(usable, prediction).alias(f"prediction{sfx}"),
+        F.when(usable, _label_lookup(prediction, model.labels)).alias(f"predicted_class{sfx}"),
+        F.when(usable, F.col(f"{decided}.fraud")).alias(f"fraud_probability{sfx}"))
 
 
 def score_as_of(df: DataFrame, models: dict[int, RegistryModel], version_col: str) -> DataFrame:
-    """Score each row with the model named by its ``version_col``; rows whose
-    version is null or unknown keep null scores. Each version's rows are one
-    filtered branch, so every row goes through exactly one forest."""
-    cols = df.columns
-    parts = []
-    for v, model in models.items():
-        part = score(df.filter(F.col(version_col) == F.lit(v)), model, tag="asof")
-        parts.append(part.select(*cols, F.col("status_asof").alias("score_status"),
-                                 F.col("prediction_asof").alias("prediction"),
-                                 F.col("predicted_class_asof").alias("predicted_class"),
-                                 F.col("fraud_probability_asof").alias("fraud_probability")))
-    rest = df.filter(F.col(version_col).isNull() | ~F.col(version_col).isin(list(models)))
-    parts.append(rest.select(*cols, F.lit(None).cast("string").alias("score_status"),
-                             F.lit(None).cast("double").alias("prediction"),
-                             F.lit(None).cast("int").alias("predicted_class"),
-                             F.lit(None).cast("double").alias("fraud_probability")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Score each row with the model named by its ``version_col``, all in one pass.
 
-
-def leaf_table(nodes: DataFrame, model: RegistryModel, depths: DataFrame) -> DataFrame:
-    """``tree_pos, leaf_index, leaf_id, depth, leaf_fraud_share`` of the model's
-    leaves. MLlib numbers leaves left to right, which is ascending node id
-    under pre-order numbering."""
-    these = nodes.filter((F.col("version") == model.version) & (F.col("left_child") == -1))
-    tree_pos = F.dense_rank().over(Window.orderBy("tree_id")) - 1
-    leaf_index = F.row_number().over(Window.partitionBy("tree_id").orderBy("node_id")) - 1
-    total = F.aggregate("impurity_stats", F.lit(0.0), lambda a, b: a + b)
-    share = (F.element_at("impurity_stats", model.fraud_index + 1) / total
-             if model.fraud_index is not None else F.lit(None).cast("double"))
-    return (these.join(depths, ["version", "tree_id", "node_id"], "left")
-            .select(F.col("tree_id"), tree_pos.alias("tree_pos"), leaf_index.alias("leaf_index"),
-                    F.col("node_id").alias("leaf_id"), F.col("depth").cast("int").alias("depth"),
-                    share.alias("leaf_fraud_share")))
+    Adds ``score_status, prediction, predicted_class, fraud_probability``; they are null for rows whose
+    version is null or unknown.
+    """
+    names = list(dict.fromkeys(name for m in models.values() for name in m.feature_names))
+
+    def run(features: pa.Array, versions: pa.Array) -> pa.Array:
+        rows, of = _rows(features, len(names)), versions.fill_null(-1).to_numpy()
+        out = np.full((3, len(rows)), np.nan)
+        for version, model in models.items():
+            own = np.flatnonzero(of == version)
+            raw = rows[own][:, [names.index(name) for name in model.feature_names]]
+            whole = ~np.isnan(raw).any(axis=1)
+            own, raw, std = own[whole], raw[whole], np.array(model.std)
+            votes = model.forest.votes(np.where(std == 0, 0.0, (raw - np.array(model.mean)) / np.where(std == 0, 1.0, std)))
+            first = votes.argmax(axis=1)
+            known = [float(x) if x.lstrip("-").isdigit() else np.nan for x in model.labels]
+            out[0, own], out[1, own] = first, np.array(known)[first]
+            if model.fraud_index is not None:
+                out[2, own] = votes[:, model.fraud_index] / votes.sum(axis=1)
+        return pa.StructArray.from_arrays(
+            [pa.array(x, from_pandas=True) for x in out], ["prediction", "predicted_class", "fraud"])
+
+    run.__annotations__ = {"features": pa.Array, "versions": pa.Array, "return": pa.Array}
+    decide = F.arrow_udf(run, "prediction double, predicted_class double, fraud double")
+    features = F.array(*[F.col(name) for name in names]).cast("array<double>")
+    known = F.col(version_col).isin(list(models))
+    return df.select("*", decide(features, F.col(version_col).cast("long")).alias("_decision")).select(
+        *df.columns,
+        F.when(known & F.col("_decision.prediction").isNotNull(), F.lit("scored")).when(known, F.lit("invalid"))
+        .alias("score_status"),
+        F.col("_decision.prediction").alias("prediction"),
+        F.col("_decision.predicted_class").cast("int").alias("predicted_class"),
+        F.col("_decision.fraud").alias("fraud_probability"))

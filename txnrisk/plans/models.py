@@ -2,8 +2,8 @@
 
 The registry (``model_versions``) holds one row per training run and the
 forests (``forest_nodes``) one row per tree node; both are small and fixed
-by the model settings. Scoring jobs load the chosen forest as an MLlib
-model (see ``txnrisk.operators.forest``) and apply it as a projection, so
+by the model settings. Scoring jobs load the chosen forest as arrays
+(see ``txnrisk.operators.forest``) and apply it as a projection, so
 the transaction table is read once, never shuffled for scoring, and only
 aggregated where a report asks for it.
 """
@@ -13,17 +13,15 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from txnrisk.config import FEATURES, LABEL
-from txnrisk.functions.features import training_row
+from txnrisk.functions.features import features_usable, training_row
 from txnrisk.functions.numbers import is_finite
 from txnrisk.operators import forest as fo
 from txnrisk.operators import profile as pf
 from txnrisk.operators.registry import node_depths
 from txnrisk.operators.upsert import pick_per_key
-from txnrisk.session import shared_dir
 from txnrisk.sources import tables
 
 THRESHOLDS = [round(0.05 * k, 2) for k in range(1, 20)]
@@ -33,17 +31,9 @@ def _registry(spark, base, store=None):
     return tables.model_versions(spark, base, store), tables.forest_nodes(spark, base, store)
 
 
-def forest_cache(spark: SparkSession, nodes: DataFrame) -> str:
-    """Folder for exported registry forests, keyed by a fingerprint of the node
-    table so that a different registry never reuses another's export."""
-    fp = nodes.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.xxhash64(*nodes.columns) % F.lit(1 << 40)).alias("h")).collect()[0]
-    return f"{shared_dir(spark)}/registry_forests/{fp['n']}-{fp['h']}"
-
-
 def load_versions(spark: SparkSession, base: str, versions: list[int], store: str | None = None) -> dict:
     registry, nodes = _registry(spark, base, store)
-    return fo.load_models(spark, registry, nodes, versions, forest_cache(spark, nodes))
+    return fo.load_models(registry, nodes, versions)
 
 
 def latest_model(spark: SparkSession, base: str, store: str | None = None) -> fo.RegistryModel:
@@ -215,22 +205,21 @@ def top_risky_transactions(spark: SparkSession, base: str, k: int = 100) -> Data
 
 
 def leaf_assignment(spark: SparkSession, base: str) -> DataFrame:
-    """Leaf reached in every tree by every scored row: MLlib reports the leaf
-    index per tree, which a broadcast join against the model's leaf table
-    (bounded by the model size) turns into node ids, depths and shares."""
+    """Leaf reached in every tree by every scored row, with its depth and share of fraud from
+    the model's nodes, a broadcast bounded by the model size."""
     model = latest_model(spark, base)
     _, nodes = _registry(spark, base)
-    txns = tables.card_txns(spark, base).select("txn_id", "ingested_at", *model.feature_names)
-    scored = fo.score(txns, model, leaves=True).filter(F.col("status") == "scored")
     these = nodes.filter(F.col("version") == model.version)
-    leaves = fo.leaf_table(nodes, model, node_depths(these))
-    exploded = scored.select("txn_id", "ingested_at",
-                             F.posexplode(vector_to_array("_leaves")).alias("tree_pos", "leaf"))
-    joined = exploded.join(F.broadcast(leaves), (exploded.tree_pos == leaves.tree_pos)
-                           & (exploded.leaf.cast("int") == leaves.leaf_index))
-    return joined.select("txn_id", "ingested_at", F.col("tree_id").cast("int").alias("tree_id"),
-                         F.col("leaf_id").cast("int").alias("leaf_id"), "depth",
-                         "leaf_fraud_share")
+    total = F.aggregate("impurity_stats", F.lit(0.0), lambda a, b: a + b)
+    share = (F.get("impurity_stats", F.lit(model.fraud_index)) / total
+             if model.fraud_index is not None else F.lit(None).cast("double"))
+    leaves = (these.filter("left_child = -1").join(node_depths(these), ["version", "tree_id", "node_id"], "left")
+              .select("tree_id", F.col("node_id").alias("leaf_id"), F.col("depth").cast("int").alias("depth"),
+                      share.alias("leaf_fraud_share")))
+    txns = tables.card_txns(spark, base).filter(features_usable(tuple(model.feature_names)))
+    reached = txns.select("txn_id", "ingested_at", F.inline(fo.reached_leaves(model)))
+    return reached.join(F.broadcast(leaves), ["tree_id", "leaf_id"]).select(
+        "txn_id", "ingested_at", "tree_id", "leaf_id", "depth", "leaf_fraud_share")
 
 
 def score_stability_between_versions(spark: SparkSession, base: str) -> DataFrame:
