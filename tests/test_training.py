@@ -195,3 +195,9 @@ def test_months_are_replayed_in_order(spark, sf_dir):
         if r.status == "scored":
             assert (r.tp + r.fn, r.tp + r.fp + r.tn + r.fn) == (r.test_frauds, r.test_rows)
     assert seen > 0
+
+
+def test_larger_fits_get_larger_partitions():
+    assert tr.fit_parts(0) == tr.fit_parts(5_000) == 1
+    assert tr.fit_parts(400_000) == tr.fit_parts(4_000_000) == tr.FIT_PARTS
+    assert tr.fit_parts(60_000_000) * tr.MOST_FIT_ROWS >= 60_000_000

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -29,17 +31,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from txnrisk.config import TrainingConfig
 from txnrisk.sources import versioned
 from txnrisk.sources.manifest import output_manifest
 from txnrisk.sources.tables import with_published
 
+T = TypeVar("T")
+R = TypeVar("R")
 
 #: Stands for an infinite feature value: beyond every finite one that occurs, also after scaling.
 FAR = 1e200
-#: Rows that one partition of a fit holds on average.
-FIT_ROWS = 50_000
+#: Rows that one partition of a fit holds on average, until there are ``FIT_PARTS``.
+FIT_ROWS = 10_000
+#: Each partition sends statistics of every tree node, so larger inputs get larger partitions, not more of them ...
+FIT_PARTS = 12
+#: ... up to this many rows, which a task can hold.
+MOST_FIT_ROWS = 500_000
+#: Fits that run at the same time where several are independent.
+FITS_AT_ONCE = 3
 
 
 def capped(feature: str) -> str:
@@ -59,17 +70,25 @@ def finite_scaler(train: DataFrame, features: tuple[str, ...]) -> StandardScaler
         train.sparkSession.createDataFrame(pair, ["numericFeatures"]))
 
 
+def fit_parts(rows: int) -> int:
+    """Number of partitions for a fit on ``rows`` rows, whatever the cluster."""
+    return max(min(rows // FIT_ROWS + 1, FIT_PARTS), -(-rows // MOST_FIT_ROWS))
+
+
 def laid_out(train: DataFrame, columns: list[str]) -> DataFrame:
     """The same partitions and row order for the same rows, on any cluster.
 
     A forest draws its samples by partition and position, so this makes fits repeatable.
     """
     key = F.xxhash64(*columns)
-    return (train.repartition(train.count() // FIT_ROWS + 1, key).sortWithinPartitions(key, *columns))
+    return (train.repartition(fit_parts(train.count()), key).sortWithinPartitions(key, *columns))
 
 
 def fit(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> PipelineModel:
-    """Fit on every row of ``train``; infinite values rank beyond finite ones."""
+    """Fit on every row of ``train``; infinite values rank beyond finite ones.
+
+    The forest keeps the node that each row has reached in each tree, so a level doesn't start at the roots.
+    """
     fp = cfg.forest
     caps = ", ".join(f"CASE WHEN abs(`{f}`) = double('Infinity') THEN sign(`{f}`) * {FAR!r}D ELSE `{f}` END "
                      f"AS `{capped(f)}`" for f in cfg.features)
@@ -83,10 +102,21 @@ def fit(train: DataFrame, cfg: TrainingConfig = TrainingConfig()) -> PipelineMod
             numTrees=fp.num_trees, maxDepth=fp.max_depth, maxBins=fp.max_bins,
             impurity=fp.impurity, featureSubsetStrategy=fp.feature_subset_strategy,
             bootstrap=fp.bootstrap, subsamplingRate=fp.subsampling_rate,
-            minInstancesPerNode=fp.min_instances_per_node, seed=fp.seed),
+            minInstancesPerNode=fp.min_instances_per_node, seed=fp.seed,
+            cacheNodeIds=True, checkpointInterval=-1),
     ])
     columns = [*cfg.features, cfg.label, cfg.weight]
-    return pipeline.fit(laid_out(train.select(*columns), columns))
+    rows = laid_out(train.select(*columns), columns).persist()
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Results of ``job`` for each item, in order; a few run at once, so that small fits fill the cluster."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(inheritable_thread_target(spark)(job), items, chunksize=1)
 
 
 def stages(model: PipelineModel):
