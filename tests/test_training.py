@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -201,3 +202,19 @@ def test_larger_fits_get_larger_partitions():
     assert tr.fit_parts(0) == tr.fit_parts(5_000) == 1
     assert tr.fit_parts(400_000) == tr.fit_parts(4_000_000) == tr.FIT_PARTS
     assert tr.fit_parts(60_000_000) * tr.MOST_FIT_ROWS >= 60_000_000
+
+
+@pytest.mark.parametrize("job", [evaluation.monthly_backtest])
+def test_independent_fits_run_at_once(spark, sf_dir, monkeypatch, job):
+    started = []
+
+    def fitted(*_):
+        started.append(True)
+        end = time.monotonic() + 30
+        while len(started) < 2 and time.monotonic() < end:
+            time.sleep(0.05)
+        raise RuntimeError("together" if len(started) > 1 else "alone")
+
+    monkeypatch.setattr(evaluation, "_fitted", fitted)
+    with pytest.raises(RuntimeError, match="together"):
+        job(spark, sf_dir)
