@@ -204,7 +204,7 @@ def test_larger_fits_get_larger_partitions():
     assert tr.fit_parts(60_000_000) * tr.MOST_FIT_ROWS >= 60_000_000
 
 
-@pytest.mark.parametrize("job", [evaluation.monthly_backtest, evaluation.suspect_labels])
+@pytest.mark.parametrize("job", [evaluation.monthly_backtest, evaluation.suspect_labels, evaluation.tune_forest])
 def test_independent_fits_run_at_once(spark, sf_dir, monkeypatch, job):
     started = []
 
