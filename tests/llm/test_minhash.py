@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm import odd
-from txnrisk.llm import minhash
+from txnrisk.llm import linking, minhash
 from txnrisk.llm.components import components
 
 
@@ -63,6 +63,20 @@ def test_edited_copies_of_one_text_are_one_class(spark):
     assert {r.class_id for r in minhash.duplicate_classes(odd.table(spark, copies)).collect()} == {0}
 
 
+def test_sets_that_share_a_frequent_posting_do_not_become_pairs(spark):
+    """300 sets share a posting; only the last two are similar, and neither of them has a key of the other."""
+    tokens = [list(range(20 * i, 20 * i + 20)) for i in range(299)]
+    tokens.append([*tokens[-1][:19], 9999])
+    sets = spark.createDataFrame([(i, t, [3 * i, 3 * i + 1, 3 * i + 2], [len(t)]) for i, t in enumerate(tokens)],
+                                 "id long, tokens array<long>, keys array<long>, spread array<int>")
+    posts = sets.selectExpr("7L AS post", "id")
+    named, placed = (spark.createDataFrame([], s) for s in ("id long, name long", "id long, place int, key long"))
+    assert linking.unconnected_pairs(posts, named, placed).count() == 0
+    assert linking.unconnected_pairs(posts.filter("id < 20"), named, placed).count() == 190
+    links = {tuple(sorted(r)) for r in linking.similar_pairs(sets, posts, 80).collect()}
+    assert links == {(298, 299)}
+
+
 def test_a_paragraph_repeated_often_does_not_hide_similar_texts(spark):
     texts = []
     for i in range(20):

@@ -1,8 +1,9 @@
 """Links between similar sets, without comparing all pairs of a large group.
 
 Sets that agree in a key are compared inside tasks, a bounded block at a time, which connects most of
-them. Those that stay apart are then compared with the other blocks of their key. What remains are pairs
-that share a posting, but neither a component nor a key: only these become rows, and each is compared once.
+them. Those that stay apart are then compared with the other blocks of their key. Postings that many sets
+have are treated like keys. What remains are pairs that share a rare posting, but neither a component nor a
+key: only these become rows, so their number grows with that of the sets, and each is compared once.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ PARTS = 16
 BLOCK_SETS, BLOCK_TOKENS, IN_ALL = 1000, 2_000_000, 16
 #: Tokens whose columns are multiplied at once.
 COLUMNS = 2048
-#: Holders of one posting that a task meets at once.
-POSTINGS = 5000
+#: Sets that share a posting become pairs of rows up to this many holders; those of other postings meet inside tasks.
+POSTINGS = 32
+#: Where keys stand that are postings; other keys have places below it.
+AS_KEY = KEYS
 
 
 def lists(ends: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -99,12 +102,11 @@ def block_links(sizes: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarr
         first = least
 
 
-def blocks(sets: DataFrame) -> DataFrame:
+def blocks(dealt: DataFrame) -> DataFrame:
     """``id, place, key, part, leads, parts`` of sets that agree with others in a key; the first three name a block.
 
-    Keys stand by their place in ``keys``. A key that many sets have is dealt into blocks.
+    ``dealt`` has ``id, size, place, key``. A key that many sets have is dealt into blocks.
     """
-    dealt = sets.select("id", F.size("tokens").alias("size"), F.posexplode("keys").alias("place", "key"))
     many = (dealt.groupBy("place", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("all"))
             .filter("n > 1").withColumn("parts", F.ceil(F.greatest(
                 F.col("n") / BLOCK_SETS, F.least(F.col("all") / BLOCK_TOKENS, F.col("n") / 2))).cast("int")))
@@ -113,6 +115,19 @@ def blocks(sets: DataFrame) -> DataFrame:
         ((F.col("parts") > 1) & (F.pmod(F.xxhash64("id", "place"), F.col("n")) < IN_ALL)).alias("leads"), "parts")
 
 
+def key_blocks(sets: DataFrame) -> DataFrame:
+    """Blocks of sets that share a key; keys stand by their place in ``keys``."""
+    return blocks(sets.select("id", F.size("tokens").alias("size"), F.posexplode("keys").alias("place", "key")))
+
+
+def posting_blocks(sets: DataFrame, posts: DataFrame) -> DataFrame:
+    """Blocks of sets that share a posting which is not rare."""
+    frequent = posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > POSTINGS).select("post")
+    return blocks(posts.select("id", "post").join(frequent, "post").join(
+        sets.select("id", F.size("tokens").alias("size")).distinct(), "id").select(
+        "id", "size", F.lit(AS_KEY).alias("place"), F.col("post").alias("key")))
+
+
 def compared(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``u, v`` that connect all sets of a block that similarity connects.
 
@@ -139,12 +154,13 @@ def connected(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
 
 
 def across_blocks(sets: DataFrame, placed: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """Links ``u, v`` between sets that share a key, but neither a block nor a component (``id, name``).
+    """Links ``u, v`` between sets that share a key, but neither a compared block nor a component (``id, name``).
 
     The sets of a key that are outside its most common component are dealt into groups, and each group is
     compared with each block. So any two sets of different components that share a key have been compared.
     """
-    every = placed.filter("parts > 1").join(named, "id", "left").withColumn("name", F.coalesce("name", "id"))
+    every = (placed.filter((F.col("parts") > 1) | (F.col("place") == AS_KEY)).join(named, "id", "left")
+             .withColumn("name", F.coalesce("name", "id")))
     keys = (every.groupBy("place", "key", "name").agg(F.count(F.lit(1)).alias("n")).groupBy("place", "key")
             .agg(F.max_by("name", F.struct("n", "name")).alias("top"), F.sum("n").alias("n"), F.max("n").alias("most"))
             .filter("most < n").select("place", "key", "top", ((F.col("n") - F.col("most")) / F.col("n")).alias("share")))
@@ -163,23 +179,21 @@ def across_blocks(sets: DataFrame, placed: DataFrame, named: DataFrame, percent:
 
 
 def unconnected_pairs(posts: DataFrame, named: DataFrame, placed: DataFrame, possible: Column | None = None) -> DataFrame:
-    """Pairs ``u, v`` of ``id``s that share a ``post``, but neither a component (``id, name``) nor a key, once each.
+    """Pairs ``u, v`` of ``id``s that share a rare ``post``, but neither a component (``id, name``) nor a key, once each.
 
     ``possible`` may compare columns of ``a`` and ``b``, the two rows of a pair. Sets of the most common
-    component of a post are never paired with each other, and its holders are met a part at a time.
+    component of a post are never paired with each other.
     """
     met = placed.groupBy("id").agg(F.collect_set(F.xxhash64("place", "key")).alias("met"))  # one for each key
     every = (posts.join(named, "id", "left").join(met, "id", "left")
              .withColumns({"name": F.coalesce("name", "id"), "met": F.coalesce("met", F.array().cast("array<bigint>"))}))
     common = (every.groupBy("post", "name").agg(F.count(F.lit(1)).alias("n")).groupBy("post")
               .agg(F.max_by("name", F.struct("n", "name")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"))
-              .filter("k > 1").select("post", "top", F.ceil(F.col("n") / POSTINGS).cast("int").alias("parts")))
+              .filter((F.col("k") > 1) & (F.col("n") <= POSTINGS)).select("post", "top"))
     some = every.join(common, "post")
-    a = some.filter("name != top").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("a")
-    b = some.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).alias("b")
+    a, b = some.filter("name != top").alias("a"), some.alias("b")
     once = (F.col("b.name") == F.col("b.top")) | (F.col("a.id") < F.col("b.id"))
-    meets = ((F.col("a.post") == F.col("b.post")) & (F.col("a.part") == F.col("b.part"))
-             & (F.col("a.name") != F.col("b.name")) & once)
+    meets = (F.col("a.post") == F.col("b.post")) & (F.col("a.name") != F.col("b.name")) & once
     if possible is not None:
         meets = meets & possible
     return (a.join(b, meets & ~F.arrays_overlap("a.met", "b.met"))
@@ -204,11 +218,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_pairs(sets: DataFrame, posts: DataFrame, percent: int, possible: Column | None = None) -> DataFrame:
     """Links ``u, v`` that connect all sets that similarity connects, if similar ones share a key or a ``post``."""
-    placed = staged(blocks(sets), "blocks")
-    links = staged(connected(sets, placed, percent), "connected")
+    by_key = staged(key_blocks(sets), "blocks")
+    links = staged(connected(sets, by_key, percent), "connected")
     named = components(links).select(F.col("node").alias("id"), F.col("component").alias("name"))
+    placed = by_key.union(staged(posting_blocks(sets, posts), "posting-blocks"))
+    across = staged(across_blocks(sets, placed, named, percent), "across-blocks")
     pairs = unconnected_pairs(posts, named, placed, possible)
-    return links.union(across_blocks(sets, placed, named, percent)).union(verified(pairs, sets, percent))
+    return links.union(across).union(verified(pairs, sets, percent))
 
 
 def least_members(docs: DataFrame, links: DataFrame) -> DataFrame:
