@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 
 from tests.llm import odd
 from txnrisk.llm import linking, ngram_join
+from txnrisk.llm.common import staged
 
 
 def runs_of(text: str | None) -> frozenset:
@@ -77,3 +80,18 @@ def test_block_links_join_sets_through_others():
     sets = [[1, 2, 3, 4], [9], [2, 3, 4, 5], [3, 4, 5, 6], []]
     first = linking.block_links(np.array([len(s) for s in sets]), np.array(sum(sets, [])), 60)
     assert first.tolist() == [0, 1, 0, 0, 4]
+
+
+def test_a_staged_table_leaves_no_shuffled_rows_on_disk(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    table = staged(spark.range(10_000).repartition(5, "id"), "shuffled")
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert table.count() == 10_000

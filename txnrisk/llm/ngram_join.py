@@ -84,7 +84,8 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     with nothing and keep their own id.
     """
     every = staged(counted_runs(docs, words), "counted-runs")
-    chosen = with_partners(every.filter("size > 0"), percent).select(F.col("doc_id").alias("_chosen"))
+    # staged, so that the shuffled runs are gone before whole sets are written
+    chosen = staged(with_partners(every.filter("size > 0"), percent).select(F.col("doc_id").alias("_chosen")), "chosen")
     sets = staged(whole_sets(docs.select("doc_id", "text").join(
         chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi"), words, lower=True), "whole-sets")
 
