@@ -8,6 +8,7 @@ import time
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from txnrisk.config import FEATURES, ForestParams, TrainingConfig
@@ -88,6 +89,13 @@ def test_infinite_values_rank_beyond_finite_ones(spark):
     assert share[1] > 0.7 > 0.3 > share[0]
 
 
+def test_labels_are_indexed_by_frequency_then_text(spark):
+    rows = spark.createDataFrame([(x,) for x in (3, 3, 10, 10, 2, None)], "Class int")
+    indexer, n = tr.label_indexer(rows, "Class")
+    stock = StringIndexer(inputCol="Class", outputCol="label", handleInvalid="skip").fit(rows)
+    assert (list(indexer.labels), n) == (list(stock.labels), 6)
+
+
 def test_fits_do_not_depend_on_partitions(spark, sf_dir):
     rows = pp.training_rows(tables.card_txns(spark, sf_dir))
     weighted = pp.attach_weights(rows, pp.checked_weights(rows))
