@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from txnrisk.operators.raw_lines import classify_lines
+from txnrisk.operators.raw_lines import classify_lines, data_lines
 from txnrisk.plans import landing
 from txnrisk.sources import tables
 
@@ -64,6 +64,16 @@ def test_small_dirty_file(spark):
     assert kinds[4][0] == "blank"
 
 
+def test_data_lines_are_neither_headers_nor_blank(spark):
+    # Made-up lines, some without text or number.
+    texts = ["", "\r", "\r\r", " ", "x\ry", "0,1\r", None, ",".join("0" * 31)]
+    rows = [("raw/t.csv", n, line) for n in (1, 2, None) for line in texts]
+    df = spark.createDataFrame(rows, "object_key string, line_no long, line string")
+    want = classify_lines(df).filter("kind IN ('kept', 'rejected')").select(df.columns)
+    assert sorted(map(str, data_lines(df).collect())) == sorted(map(str, want.collect()))
+    assert {r.line for r in want.collect()} == {" ", "x\ry", "0,1\r", None, ",".join("0" * 31)}
+
+
 def test_every_spelling_of_a_number_is_kept(spark):
     # Made-up lines: 29 plain fields, then the spelling, then the label.
     plain = "0," * 29

@@ -212,6 +212,11 @@ def test_larger_fits_get_larger_partitions():
     assert tr.fit_parts(60_000_000) * tr.MOST_FIT_ROWS >= 60_000_000
 
 
+def test_lines_are_matched_once_per_pattern(spark, sf_dir, capsys):
+    training.parsed_lines(training.rl.data_lines(tables.txn_lines(spark, sf_dir))).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 3
+
+
 @pytest.mark.parametrize("job", [evaluation.monthly_backtest, evaluation.suspect_labels, evaluation.tune_forest])
 def test_independent_fits_run_at_once(spark, sf_dir, monkeypatch, job):
     started = []
