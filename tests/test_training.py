@@ -210,6 +210,7 @@ def test_larger_fits_get_larger_partitions():
     assert tr.fit_parts(0) == tr.fit_parts(5_000) == 1
     assert tr.fit_parts(400_000) == tr.fit_parts(4_000_000) == tr.FIT_PARTS
     assert tr.fit_parts(60_000_000) * tr.MOST_FIT_ROWS >= 60_000_000
+    assert tr.fit_parts(19_000_000) == 4 * tr.FIT_PARTS
 
 
 def test_lines_are_matched_once_per_pattern(spark, sf_dir, capsys):

@@ -83,8 +83,11 @@ def label_indexer(train: DataFrame, label: str) -> tuple[StringIndexerModel, int
 
 
 def fit_parts(rows: int) -> int:
-    """Number of partitions for a fit on ``rows`` rows, whatever the cluster."""
-    return max(min(rows // FIT_ROWS + 1, FIT_PARTS), -(-rows // MOST_FIT_ROWS))
+    """Number of partitions for a fit on ``rows`` rows, whatever the cluster.
+
+    Beyond ``FIT_PARTS`` it is a multiple of it, so that the last tasks of a pass don't leave most cores idle.
+    """
+    return min(rows // FIT_ROWS + 1, FIT_PARTS * max(1, -(-rows // (FIT_PARTS * MOST_FIT_ROWS))))
 
 
 def laid_out(train: DataFrame, columns: list[str], rows: int) -> DataFrame:
